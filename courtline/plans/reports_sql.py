@@ -133,3 +133,17 @@ DAILY_TOP_PERFORMERS_SQL = _boards(
     "gameDate >= TIMESTAMP '2024-10-22 00:00:00' AND gameDate < TIMESTAMP '2025-04-13 00:00:00'") + f"""
 SELECT game_date, {BOARD_COLUMNS} FROM ranked
 """
+
+FP_ALLOWED_DAILY_SQL = f"""
+WITH {PROFILES_CTE}
+SELECT CAST(b.gameDate AS DATE) AS game_date, b.opponentteamName, c.code AS position, count(*) AS rows,
+       sum(b.points) AS points_sum, avg(b.points) AS avg_points_allowed
+FROM (SELECT DISTINCT * FROM box_scores WHERE gameDate >= TIMESTAMP '2024-10-22 00:00:00' AND numMinutes > 0) b
+JOIN profiles p ON p.full_name = b.firstName || ' ' || b.lastName AND p.position IS NOT NULL AND p.position <> ''
+CROSS JOIN LATERAL (SELECT unnest(string_split(p.position, '-')) AS code) c
+GROUP BY ALL
+"""
+
+DAILY_BOARDS_ALL_DATES_SQL = _boards("gameDate >= TIMESTAMP '2024-10-22 00:00:00'") + f"""
+SELECT game_date, {BOARD_COLUMNS} FROM ranked
+"""
