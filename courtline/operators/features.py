@@ -83,6 +83,14 @@ def _targets(kept: DataFrame) -> DataFrame:
 
 def _impact_as_of(kept: DataFrame, injuries: DataFrame) -> DataFrame:
     """Per (team, tip-off, code): summed mean minutes of out players before that tip-off."""
+    return (vacated_minutes(kept, injuries)
+            .groupBy("TEAM", "t", F.substring("q_position", 1, 1).alias("_code"))
+            .agg(F.coalesce(F.sum("q_minutes"), F.lit(0.0)).alias("_impact"),
+                 F.lit(True).alias("_matched")))
+
+
+def vacated_minutes(kept: DataFrame, injuries: DataFrame) -> DataFrame:
+    """Per (team, tip-off, ruled-out name): that player's mean minutes over kept rows before the tip-off."""
     cand = _targets(kept).join(_candidates(kept, injuries), ["TEAM", "DATE"])
     # As-of lookup without a range join: probes are unioned into each name's
     # per-tip-off minute totals and a running sum is read at each probe.  A
@@ -102,10 +110,7 @@ def _impact_as_of(kept: DataFrame, injuries: DataFrame) -> DataFrame:
               .where("_probe")
               .select("q_name", F.col("ts").alias("t"),
                       F.when(F.col("C") > 0, F.col("S") / F.col("C")).alias("q_minutes")))
-    impacts = cand.join(before, ["q_name", "t"])
-    return (impacts.groupBy("TEAM", "t", F.substring("q_position", 1, 1).alias("_code"))
-            .agg(F.coalesce(F.sum("q_minutes"), F.lit(0.0)).alias("_impact"),
-                 F.lit(True).alias("_matched")))
+    return cand.join(before, ["q_name", "t"], "left")
 
 
 def _impact_exact(lagged: DataFrame, injuries: DataFrame) -> DataFrame:
@@ -134,8 +139,8 @@ def training_features_with_injuries(box: DataFrame, profiles: DataFrame, injurie
     """The feature table with ``bfi`` from the injury report.
 
     ``mode="as_of"``: each same-position teammate listed Out that day adds
-    his mean minutes over kept rows before the game.  ``mode="exact"``: he
-    adds only if he also has a kept row at that exact tip-off, and then that
+    their mean minutes over kept rows before the game.  ``mode="exact"``: they
+    add only if they also have a kept row at that exact tip-off, and then that
     row's lagged mean minutes (a missing mean voids the row).
     ``mode="zero"`` is :func:`training_features`.
     """
@@ -159,3 +164,19 @@ def rolling_form(box: DataFrame, start: dt.datetime, n: int = RECENT_GAMES) -> D
     return lagged.select("gameId", "personId", "firstName", "lastName", "gameDate", "fp",
                          "recent_avg_fp", "season_avg_fp", "avg_minutes", "games_before")
 
+
+
+def minutes_vacated_daily(box: DataFrame, profiles: DataFrame, injuries: DataFrame,
+                          as_of: dt.datetime = DEFAULT_AS_OF, days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Per (team, tip-off, position code): players ruled out and their usual minutes.
+
+    A ruled-out player counts for the first letter of their position; their
+    usual minutes are their mean over kept rows before the tip-off (with no
+    earlier rows they are counted but add no minutes).
+    """
+    kept, _ = _window_inputs(box, profiles, as_of, days)
+    vac = vacated_minutes(kept, injuries)
+    return vac.groupBy(F.col("TEAM").alias("playerteamName"), F.col("t").alias("gameDate"),
+                       F.substring("q_position", 1, 1).alias("position")).agg(
+        F.count(F.lit(1)).alias("out_players"),
+        F.coalesce(F.sum("q_minutes"), F.lit(0.0)).alias("minutes_vacated"))

@@ -11,15 +11,16 @@ from courtline.operators import features as FE
 from courtline.operators.injuries import normalize_injuries
 from courtline.plans.inputs import Inputs
 from courtline.plans.profiles import refreshed_profiles
-from courtline.session import dataset_dir
+from courtline.session import dataset_dir, materialize
 from courtline.sources import store
 
 
 def features(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
              days: int = LOOKBACK_DAYS, inputs: Inputs | None = None) -> DataFrame:
-    """The feature table as a lazy plan."""
+    """The feature table, materialized once per job (slate and model steps all read it)."""
     t = inputs or Inputs(spark, data_dir)
-    return FE.training_features(t.box, refreshed_profiles(spark, data_dir, inputs=t), as_of, days)
+    return t.derived(("features", as_of, days), lambda: materialize(
+        FE.training_features(t.box, refreshed_profiles(spark, data_dir, inputs=t), as_of, days)))
 
 
 def training_features(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
@@ -56,3 +57,10 @@ def injury_impact_exact(spark: SparkSession, data_dir: str, as_of: dt.datetime =
 def injury_report_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """The injury report with 'First Last' names and an out flag, repeats collapsed."""
     return normalize_injuries(Inputs(spark, data_dir).injuries)
+
+
+def minutes_vacated_daily(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                          days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Minutes usually played by teammates ruled out, per team, game and position code."""
+    t = Inputs(spark, data_dir)
+    return FE.minutes_vacated_daily(t.box, refreshed_profiles(spark, data_dir, inputs=t), t.injuries, as_of, days)

@@ -107,3 +107,14 @@ SELECT {OUTPUT} FROM (
   LEFT JOIN impact i ON i.gameId = l.gameId AND i.personId = l.personId
 ) WHERE {NOT_NULL}
 """
+
+MINUTES_VACATED_DAILY_SQL = f"""
+WITH {KEPT_CTE}, {OUTS_CTE},
+games AS (SELECT DISTINCT playerteamName AS TEAM, gameDate AS t FROM kept)
+SELECT g.TEAM AS playerteamName, g.t AS gameDate, substr(l.q_position, 1, 1) AS position,
+       count(*) AS out_players,
+       coalesce(sum((SELECT avg(k2.numMinutes) FROM kept k2
+                     WHERE k2.firstName || ' ' || k2.lastName = l.q AND k2.gameDate < g.t)), 0.0) AS minutes_vacated
+FROM games g JOIN listed l ON l.TEAM = g.TEAM AND l.DATE = CAST(g.t AS DATE)
+GROUP BY ALL
+"""

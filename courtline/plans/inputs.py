@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +11,23 @@ from courtline.sources.tables import read_table
 
 
 class Inputs:
-    """Declared-schema readers for the tables in ``data_dir`` (read on first use)."""
+    """Declared-schema readers for the tables in ``data_dir`` (read on first use).
+
+    ``derived`` keeps tables built from them (the profile table, the
+    feature table, ...) so that every step of one job that shares this
+    object computes each of them once.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self._derived: dict[tuple, DataFrame] = {}
+
+    def derived(self, key: tuple, build: Callable[[], DataFrame]) -> DataFrame:
+        """The table for ``key``, built by ``build`` on first request."""
+        if key not in self._derived:
+            self._derived[key] = build()
+        return self._derived[key]
 
     def _read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)

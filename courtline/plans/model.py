@@ -37,15 +37,15 @@ def _model_area(spark: SparkSession, data_dir: str, as_of: dt.datetime) -> str:
 
 def feature_table(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
                   days: int = LOOKBACK_DAYS, inputs: Inputs | None = None) -> DataFrame:
-    """The feature table, materialized: every fit and split reads it."""
-    return materialize(features(spark, data_dir, as_of, days, inputs=inputs))
+    """The (materialized) feature table: every fit and split reads it."""
+    return features(spark, data_dir, as_of, days, inputs=inputs)
 
 
 def train(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
-          folds: int = CV_FOLDS, params: dict | None = None) -> str:
+          folds: int = CV_FOLDS, params: dict | None = None, inputs: Inputs | None = None) -> str:
     """Cross-validate, fit the final model on all rows and commit the run; returns its folder."""
     area = _model_area(spark, data_dir, as_of)
-    feats = feature_table(spark, data_dir, as_of)
+    feats = feature_table(spark, data_dir, as_of, inputs=inputs)
     n = feats.count()
     indexed = materialize(MO.with_row_index(feats, MO.FOLD_ORDER))
     with ThreadPoolExecutor(max_workers=2) as pool:
@@ -70,38 +70,46 @@ def train(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF
     return path
 
 
-def latest_run(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> str:
+def latest_run(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+               inputs: Inputs | None = None) -> str:
     """Folder of the latest committed run, training one if there is none."""
     path = store.latest_path(spark, f"{_model_area(spark, data_dir, as_of)}/runs")
-    return path or train(spark, data_dir, as_of)
+    return path or train(spark, data_dir, as_of, inputs=inputs)
 
 
-def load_model(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> PipelineModel:
-    return PipelineModel.load(f"{latest_run(spark, data_dir, as_of)}/model")
+def load_model(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+               inputs: Inputs | None = None) -> PipelineModel:
+    return PipelineModel.load(f"{latest_run(spark, data_dir, as_of, inputs)}/model")
 
 
-def model_training_cv(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def model_training_cv(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                      inputs: Inputs | None = None) -> DataFrame:
     """Cross-validate and fit the fantasy-points model, save it and log the run."""
-    return spark.read.parquet(f"{train(spark, data_dir, as_of)}/summary")
+    return spark.read.parquet(f"{train(spark, data_dir, as_of, inputs=inputs)}/summary")
 
 
-def cross_validation_folds(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def cross_validation_folds(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                           inputs: Inputs | None = None) -> DataFrame:
     """Per-fold accuracy of the latest training run."""
-    return spark.read.parquet(f"{latest_run(spark, data_dir, as_of)}/folds")
+    return spark.read.parquet(f"{latest_run(spark, data_dir, as_of, inputs)}/folds")
 
 
 def slate_predictions(spark: SparkSession, data_dir: str, day: dt.date = PREDICTION_DAY,
-                      as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+                      as_of: dt.datetime = DEFAULT_AS_OF, inputs: Inputs | None = None) -> DataFrame:
     """Predicted fantasy points of every active player with a known matchup."""
-    t = Inputs(spark, data_dir)
-    model = load_model(spark, data_dir, as_of)
+    t = inputs or Inputs(spark, data_dir)
+    return t.derived(("predictions", day, as_of),
+                     lambda: materialize(_predict_slate(spark, data_dir, day, as_of, t)))
+
+
+def _predict_slate(spark: SparkSession, data_dir: str, day: dt.date, as_of: dt.datetime, t: Inputs) -> DataFrame:
+    model = load_model(spark, data_dir, as_of, t)
     feats = features(spark, data_dir, as_of, inputs=t)
     serving = serving_avgs(feats, playing_teams(t.schedule, t.teams, day))
     m = matchups(spark, data_dir, day, as_of, inputs=t)
     rows = (m.join(serving.drop("playerteamName"), ["firstName", "lastName"])
             .withColumn("bfi", F.lit(0.0)).dropna(subset=list(FEATURE_COLUMNS)))
-    prof = refreshed_profiles(spark, data_dir, inputs=t).select(
-        F.col("full_name").alias("_full"), "image_url")
+    prof = refreshed_profiles(spark, data_dir, inputs=t).select(F.col("full_name").alias("_full"), "image_url")
     scored = MO.predict(model, rows)
     scored = scored.join(prof, F.concat_ws(" ", "firstName", "lastName") == F.col("_full"), "left")
     return scored.select(
@@ -112,47 +120,55 @@ def slate_predictions(spark: SparkSession, data_dir: str, day: dt.date = PREDICT
 
 def _top3(df: DataFrame, col: str) -> DataFrame:
     top = top_k(df, 3, [F.col(col).desc(), F.col("lastName").asc(), F.col("firstName").asc()])
-    return top.select(F.col("rank").cast("int"), *[c for c in df.columns])
+    return top.select(F.col("rank").cast("int"), *df.columns)
 
 
-def top_predicted(spark: SparkSession, data_dir: str, day: dt.date = PREDICTION_DAY) -> DataFrame:
+def top_predicted(spark: SparkSession, data_dir: str, day: dt.date = PREDICTION_DAY,
+                  inputs: Inputs | None = None) -> DataFrame:
     """The three highest predictions of the slate."""
-    return _top3(materialize(slate_predictions(spark, data_dir, day)), "predicted_fp")
+    return _top3(slate_predictions(spark, data_dir, day, inputs=inputs), "predicted_fp")
 
 
-def boom_candidates(spark: SparkSession, data_dir: str, day: dt.date = PREDICTION_DAY) -> DataFrame:
+def boom_candidates(spark: SparkSession, data_dir: str, day: dt.date = PREDICTION_DAY,
+                    inputs: Inputs | None = None) -> DataFrame:
     """The three players predicted to beat their season average by the most."""
-    return _top3(materialize(slate_predictions(spark, data_dir, day)), "diff_from_season_avg")
+    return _top3(slate_predictions(spark, data_dir, day, inputs=inputs), "diff_from_season_avg")
 
 
-def _time_indexed(spark: SparkSession, data_dir: str, as_of: dt.datetime) -> tuple[DataFrame, int]:
-    feats = feature_table(spark, data_dir, as_of)
-    return materialize(MO.with_row_index(feats, MO.TIME_ORDER)), feats.count()
+def _time_indexed(spark: SparkSession, data_dir: str, as_of: dt.datetime,
+                  inputs: Inputs | None) -> tuple[DataFrame, int]:
+    t = inputs or Inputs(spark, data_dir)
+    feats = feature_table(spark, data_dir, as_of, inputs=t)
+    indexed = t.derived(("time_index", as_of), lambda: materialize(MO.with_row_index(feats, MO.TIME_ORDER)))
+    return indexed, feats.count()
 
 
-def predicted_vs_actual(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def predicted_vs_actual(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                        inputs: Inputs | None = None) -> DataFrame:
     """Actual and predicted fp on the latest time slice, with R² and MAE on every row.
 
     The slice is scored by the saved model, which was fitted on all rows.
     """
-    indexed, n = _time_indexed(spark, data_dir, as_of)
+    indexed, n = _time_indexed(spark, data_dir, as_of, inputs)
     start, _ = MO.time_split_bounds(n, TIME_SPLITS)[-1]
     test = indexed.where(F.col("_row") >= start)
-    scored = materialize(MO.predict(load_model(spark, data_dir, as_of), test))
+    scored = materialize(MO.predict(load_model(spark, data_dir, as_of, inputs), test))
     m = MO.regression_metrics(scored).first()
     return scored.select(
         "gameId", "personId", "firstName", "lastName", "gameDate", F.col("fp").alias("actual_fp"),
         "predicted_fp", F.lit(m["r2"]).cast("double").alias("r2"), F.lit(m["mae"]).cast("double").alias("mae"))
 
 
-def prediction_trendline(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def prediction_trendline(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                         inputs: Inputs | None = None) -> DataFrame:
     """Least-squares line of predicted on actual fp over the latest time slice."""
-    return MO.trendline(predicted_vs_actual(spark, data_dir, as_of), "actual_fp", "predicted_fp")
+    return MO.trendline(predicted_vs_actual(spark, data_dir, as_of, inputs), "actual_fp", "predicted_fp")
 
 
-def training_set_scoring(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def training_set_scoring(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                         inputs: Inputs | None = None) -> DataFrame:
     """Every feature row scored by the saved model, with its residual."""
-    scored = MO.predict(load_model(spark, data_dir, as_of), features(spark, data_dir, as_of))
+    scored = MO.predict(load_model(spark, data_dir, as_of, inputs), features(spark, data_dir, as_of, inputs=inputs))
     return scored.select("gameId", "personId", "fp", "predicted_fp",
                          (F.col("fp") - F.col("predicted_fp")).alias("residual"))
 
@@ -163,17 +179,19 @@ def _split_eval(indexed: DataFrame, lo: int, hi: int) -> dict:
     return {"n_train": lo, "n_test": m["n"], "r2": m["r2"], "mae": m["mae"], "mse": m["mse"]}
 
 
-def holdout_refit_evaluation(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def holdout_refit_evaluation(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                             inputs: Inputs | None = None) -> DataFrame:
     """Accuracy on the latest time slice of a model refitted on the earlier rows only."""
-    indexed, n = _time_indexed(spark, data_dir, as_of)
+    indexed, n = _time_indexed(spark, data_dir, as_of, inputs)
     lo, hi = MO.time_split_bounds(n, TIME_SPLITS)[-1]
     r = _split_eval(indexed, lo, hi)
     return spark.createDataFrame([r], "n_train bigint, n_test bigint, r2 double, mae double, mse double")
 
 
-def expanding_window_backtest(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def expanding_window_backtest(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                              inputs: Inputs | None = None) -> DataFrame:
     """Five expanding time splits, each refitted on all earlier rows (fits run concurrently)."""
-    indexed, n = _time_indexed(spark, data_dir, as_of)
+    indexed, n = _time_indexed(spark, data_dir, as_of, inputs)
     bounds = MO.time_split_bounds(n, TIME_SPLITS)
     with ThreadPoolExecutor(max_workers=TIME_SPLITS) as pool:
         results = list(pool.map(lambda b: _split_eval(indexed, *b), bounds))
@@ -181,17 +199,18 @@ def expanding_window_backtest(spark: SparkSession, data_dir: str, as_of: dt.date
     return spark.createDataFrame(rows, "split int, n_train bigint, n_test bigint, r2 double, mae double")
 
 
-def model_persistence(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def model_persistence(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                      inputs: Inputs | None = None) -> DataFrame:
     """Save the latest model, load it in a fresh session and compare the two scorings.
 
     The fresh session reads the feature table and writes its predictions as
     files; the comparison joins them with this session's predictions.
     """
-    run = latest_run(spark, data_dir, as_of)
+    run = latest_run(spark, data_dir, as_of, inputs)
     model = PipelineModel.load(f"{run}/model")
     check = f"{run}_roundtrip"
     model.write().overwrite().save(f"{check}/model")
-    feature_table(spark, data_dir, as_of).write.mode("overwrite").parquet(f"{check}/features")
+    feature_table(spark, data_dir, as_of, inputs=inputs).write.mode("overwrite").parquet(f"{check}/features")
 
     fresh = spark.newSession()
     reloaded = PipelineModel.load(f"{check}/model")

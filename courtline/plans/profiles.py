@@ -64,7 +64,8 @@ def refreshed_profiles(spark: SparkSession, data_dir: str, season_start: dt.date
     Most jobs join it several times; it is bounded by the number of players.
     """
     t = inputs or Inputs(spark, data_dir)
-    return materialize(P.refresh_profiles(t.box, t.players, t.profile_cache, season_start, template))
+    return t.derived(("profiles", season_start, template), lambda: materialize(
+        P.refresh_profiles(t.box, t.players, t.profile_cache, season_start, template)))
 
 
 def profile_changes(spark: SparkSession, data_dir: str, season_start: dt.datetime = SEASON_START) -> DataFrame:
@@ -125,7 +126,8 @@ def roster_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfilled_profiles(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Refreshed profiles with empty positions filled from the roster (lazy)."""
     t = inputs or Inputs(spark, data_dir)
-    return P.backfill_positions(refreshed_profiles(spark, data_dir, inputs=t), t.roster)
+    return t.derived(("backfilled",), lambda: materialize(
+        P.backfill_positions(refreshed_profiles(spark, data_dir, inputs=t), t.roster)))
 
 
 def position_backfill(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:

@@ -51,21 +51,23 @@ def _step(spark: SparkSession, run_dir: str, name: str, build) -> tuple:
 
 
 def dashboard_report_refresh(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
-                             day: dt.date = PREDICTION_DAY, out_dir: str | None = None) -> DataFrame:
+                             day: dt.date = PREDICTION_DAY, out_dir: str | None = None,
+                             inputs: Inputs | None = None) -> DataFrame:
     """Recompute and write every dashboard table; returns one status row per table."""
     run_dir = out_dir or dataset_dir(spark, data_dir, "reports", f"as_of={as_of:%Y%m%d%H%M}")
+    t = inputs or Inputs(spark, data_dir)
     steps = [
-        ("slate_leaderboards", lambda: RP.slate_leaderboards(spark, data_dir, as_of)),
-        ("hot_players", lambda: RP.hot_players(spark, data_dir)),
-        ("leader_history", lambda: RP.leader_history(spark, data_dir)),
-        ("trade_candidates", lambda: RP.trade_candidates(spark, data_dir)),
-        ("buy_low", lambda: RP.buy_low(spark, data_dir)),
-        ("sell_high", lambda: RP.sell_high(spark, data_dir)),
-        ("form_comparison", lambda: RP.form_comparison(spark, data_dir)),
-        ("slate_predictions", lambda: MD.slate_predictions(spark, data_dir, day, as_of)),
-        ("top_predicted", lambda: MD.top_predicted(spark, data_dir, day)),
-        ("boom_candidates", lambda: MD.boom_candidates(spark, data_dir, day)),
-        ("predicted_vs_actual", lambda: MD.predicted_vs_actual(spark, data_dir, as_of)),
+        ("slate_leaderboards", lambda: RP.slate_leaderboards(spark, data_dir, as_of, inputs=t)),
+        ("hot_players", lambda: RP.hot_players(spark, data_dir, inputs=t)),
+        ("leader_history", lambda: RP.leader_history(spark, data_dir, inputs=t)),
+        ("trade_candidates", lambda: RP.trade_candidates(spark, data_dir, inputs=t)),
+        ("buy_low", lambda: RP.buy_low(spark, data_dir, inputs=t)),
+        ("sell_high", lambda: RP.sell_high(spark, data_dir, inputs=t)),
+        ("form_comparison", lambda: RP.form_comparison(spark, data_dir, inputs=t)),
+        ("slate_predictions", lambda: MD.slate_predictions(spark, data_dir, day, as_of, inputs=t)),
+        ("top_predicted", lambda: MD.top_predicted(spark, data_dir, day, inputs=t)),
+        ("boom_candidates", lambda: MD.boom_candidates(spark, data_dir, day, inputs=t)),
+        ("predicted_vs_actual", lambda: MD.predicted_vs_actual(spark, data_dir, as_of, inputs=t)),
     ]
     status = [_step(spark, run_dir, name, build) for name, build in steps]
     return spark.createDataFrame(status, STATUS_SCHEMA)
@@ -79,15 +81,16 @@ def daily_refresh_chain(spark: SparkSession, data_dir: str, as_of: dt.datetime =
     skips committed steps and resumes at the first missing one.
     """
     run_dir = out_dir or dataset_dir(spark, data_dir, "daily", f"as_of={as_of:%Y%m%d%H%M}")
+    t = Inputs(spark, data_dir)
     steps = [
-        ("profiles", lambda: PP.refreshed_profiles(spark, data_dir)),
-        ("profiles_backfilled", lambda: PP.backfilled_profiles(spark, data_dir)),
-        ("opponent_strength", lambda: MP.strength(spark, data_dir, as_of)),
-        ("training_features", lambda: FP.features(spark, data_dir, as_of)),
-        ("model_run", lambda: spark.read.parquet(f"{MD.train(spark, data_dir, as_of)}/summary")),
+        ("profiles", lambda: PP.refreshed_profiles(spark, data_dir, inputs=t)),
+        ("profiles_backfilled", lambda: PP.backfilled_profiles(spark, data_dir, inputs=t)),
+        ("opponent_strength", lambda: MP.strength(spark, data_dir, as_of, inputs=t)),
+        ("training_features", lambda: FP.features(spark, data_dir, as_of, inputs=t)),
+        ("model_run", lambda: spark.read.parquet(f"{MD.train(spark, data_dir, as_of, inputs=t)}/summary")),
     ]
     status = [_step(spark, run_dir, name, build) for name, build in steps]
-    reports = dashboard_report_refresh(spark, data_dir, as_of, day, f"{run_dir}/reports")
+    reports = dashboard_report_refresh(spark, data_dir, as_of, day, f"{run_dir}/reports", inputs=t)
     return spark.createDataFrame(status, STATUS_SCHEMA).unionByName(
         reports.selectExpr("concat('reports/', step) AS step", "status", "path", "rows"))
 

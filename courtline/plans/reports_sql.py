@@ -147,3 +147,13 @@ GROUP BY ALL
 DAILY_BOARDS_ALL_DATES_SQL = _boards("gameDate >= TIMESTAMP '2024-10-22 00:00:00'") + f"""
 SELECT game_date, {BOARD_COLUMNS} FROM ranked
 """
+
+FP_CONSISTENCY_SQL = f"""
+SELECT firstName, lastName, count(*) AS games, avg(fp) AS avg_fp, stddev_pop(fp) AS fp_stddev,
+       min(fp) AS min_fp, max(fp) AS max_fp
+FROM (SELECT *, CAST({FP_EXPR} AS DOUBLE) AS fp FROM (SELECT DISTINCT * FROM box_scores)
+      WHERE gameDate >= TIMESTAMP '2024-10-22 00:00:00' AND numMinutes > 0
+        AND firstName IS NOT NULL AND lastName IS NOT NULL)
+WHERE fp IS NOT NULL
+GROUP BY firstName, lastName
+"""
