@@ -11,16 +11,16 @@ from courtline.operators import features as FE
 from courtline.operators.injuries import normalize_injuries
 from courtline.plans.inputs import Inputs
 from courtline.plans.profiles import refreshed_profiles
-from courtline.session import dataset_dir, materialize
+from courtline.session import dataset_dir
 from courtline.sources import store
 
 
 def features(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
              days: int = LOOKBACK_DAYS, inputs: Inputs | None = None) -> DataFrame:
-    """The feature table, materialized once per job (slate and model steps all read it)."""
+    """The feature table, stored once per input version (slate and model jobs all read it)."""
     t = inputs or Inputs(spark, data_dir)
-    return t.derived(("features", as_of, days), lambda: materialize(
-        FE.training_features(t.box, refreshed_profiles(spark, data_dir, inputs=t), as_of, days)))
+    return t.shared("features", (as_of, days), lambda: FE.training_features(
+        t.box, refreshed_profiles(spark, data_dir, inputs=t), as_of, days))
 
 
 def training_features(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,

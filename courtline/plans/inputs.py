@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtline.sources.tables import read_table
+from courtline.session import dataset_dir
+from courtline.sources import store
+from courtline.sources.tables import SCHEMAS, read_table
 
 
 class Inputs:
@@ -29,6 +32,25 @@ class Inputs:
             self._derived[key] = build()
         return self._derived[key]
 
+    @cached_property
+    def fingerprint(self) -> str:
+        paths = [f"{self.data_dir.rstrip('/')}/{name}.parquet" for name in SCHEMAS]
+        return store.fingerprint(self.spark, paths)
+
+    def shared(self, name: str, params: tuple, build: Callable[[], DataFrame]) -> DataFrame:
+        """A derived table kept in the work folder for every job over the same inputs.
+
+        Stored under the inputs' fingerprint and ``params``: jobs of later runs
+        read it instead of recomputing it, and any change of an input file
+        leads to a new table.
+        """
+        def load() -> DataFrame:
+            tag = hashlib.sha1(repr((self.fingerprint, params)).encode()).hexdigest()[:16]
+            path = dataset_dir(self.spark, self.data_dir, "derived", name, f"v={tag}")
+            return store.stored(self.spark, path, build)
+
+        return self.derived(("shared", name, params), load)
+
     def _read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 

@@ -37,7 +37,7 @@ def _model_area(spark: SparkSession, data_dir: str, as_of: dt.datetime) -> str:
 
 def feature_table(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
                   days: int = LOOKBACK_DAYS, inputs: Inputs | None = None) -> DataFrame:
-    """The (materialized) feature table: every fit and split reads it."""
+    """The (stored) feature table: every fit and split reads it."""
     return features(spark, data_dir, as_of, days, inputs=inputs)
 
 
@@ -98,8 +98,8 @@ def slate_predictions(spark: SparkSession, data_dir: str, day: dt.date = PREDICT
                       as_of: dt.datetime = DEFAULT_AS_OF, inputs: Inputs | None = None) -> DataFrame:
     """Predicted fantasy points of every active player with a known matchup."""
     t = inputs or Inputs(spark, data_dir)
-    return t.derived(("predictions", day, as_of),
-                     lambda: materialize(_predict_slate(spark, data_dir, day, as_of, t)))
+    run = latest_run(spark, data_dir, as_of, t)
+    return t.shared("predictions", (day, as_of, run), lambda: _predict_slate(spark, data_dir, day, as_of, t))
 
 
 def _predict_slate(spark: SparkSession, data_dir: str, day: dt.date, as_of: dt.datetime, t: Inputs) -> DataFrame:
@@ -139,7 +139,7 @@ def _time_indexed(spark: SparkSession, data_dir: str, as_of: dt.datetime,
                   inputs: Inputs | None) -> tuple[DataFrame, int]:
     t = inputs or Inputs(spark, data_dir)
     feats = feature_table(spark, data_dir, as_of, inputs=t)
-    indexed = t.derived(("time_index", as_of), lambda: materialize(MO.with_row_index(feats, MO.TIME_ORDER)))
+    indexed = t.shared("time_index", (as_of,), lambda: MO.with_row_index(feats, MO.TIME_ORDER))
     return indexed, feats.count()
 
 

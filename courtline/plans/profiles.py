@@ -12,7 +12,7 @@ from courtline.functions import played
 from courtline.operators import profiles as P
 from courtline.operators.dedup import distinct_games
 from courtline.plans.inputs import Inputs
-from courtline.session import dataset_dir, materialize
+from courtline.session import dataset_dir
 from courtline.sources import keyed_json, store
 
 
@@ -59,13 +59,14 @@ def namesakes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refreshed_profiles(spark: SparkSession, data_dir: str, season_start: dt.datetime = SEASON_START,
                        template: str = HEADSHOT_URL_TEMPLATE, inputs: Inputs | None = None) -> DataFrame:
-    """The refreshed profile table, materialized once in the checkpoint folder.
+    """The refreshed profile table, stored once per input version.
 
-    Most jobs join it several times; it is bounded by the number of players.
+    Most jobs join it, several of them more than once; it is bounded by the
+    number of players.
     """
     t = inputs or Inputs(spark, data_dir)
-    return t.derived(("profiles", season_start, template), lambda: materialize(
-        P.refresh_profiles(t.box, t.players, t.profile_cache, season_start, template)))
+    return t.shared("profiles", (season_start, template), lambda: P.refresh_profiles(
+        t.box, t.players, t.profile_cache, season_start, template))
 
 
 def profile_changes(spark: SparkSession, data_dir: str, season_start: dt.datetime = SEASON_START) -> DataFrame:
@@ -126,8 +127,8 @@ def roster_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfilled_profiles(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Refreshed profiles with empty positions filled from the roster (lazy)."""
     t = inputs or Inputs(spark, data_dir)
-    return t.derived(("backfilled",), lambda: materialize(
-        P.backfill_positions(refreshed_profiles(spark, data_dir, inputs=t), t.roster)))
+    return t.shared("profiles_backfilled", (), lambda: P.backfill_positions(
+        refreshed_profiles(spark, data_dir, inputs=t), t.roster))
 
 
 def position_backfill(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:

@@ -16,7 +16,6 @@ from courtline.operators import sketches as SK
 from courtline.operators.dedup import on_day, since
 from courtline.plans.inputs import Inputs
 from courtline.plans.profiles import refreshed_profiles
-from courtline.session import materialize
 
 
 def recent_form(spark: SparkSession, data_dir: str, start: dt.datetime = SEASON_START,
@@ -41,8 +40,8 @@ def leader_history(spark: SparkSession, data_dir: str, start: dt.datetime = SEAS
 def candidates(spark: SparkSession, data_dir: str, start: dt.datetime = SEASON_START,
                inputs: Inputs | None = None) -> DataFrame:
     t = inputs or Inputs(spark, data_dir)
-    return t.derived(("candidates", start), lambda: materialize(
-        FO.trade_candidates(refreshed_profiles(spark, data_dir, inputs=t), FO.recent_form(t.box, start))))
+    return t.shared("candidates", (start,), lambda: FO.trade_candidates(
+        refreshed_profiles(spark, data_dir, inputs=t), FO.recent_form(t.box, start)))
 
 
 def trade_candidates(spark: SparkSession, data_dir: str, start: dt.datetime = SEASON_START,

@@ -8,6 +8,7 @@ version again.  Readers take the highest committed version.
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -93,3 +94,30 @@ def commit_version(df: DataFrame, table_dir: str, version: int | None = None,
     writer.parquet(path)
     touch(spark, f"{path}/{MARKER}")
     return path
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Hash of the files under ``paths`` (names, sizes, modification times).
+
+    Tables derived from those inputs are stored under this value, so a
+    changed input gets new derived tables and an unchanged one reuses them.
+    """
+    items = []
+    for path in paths:
+        fs, p = _fs(spark, path)
+        if not fs.exists(p):
+            items.append((path, None))
+            continue
+        it = fs.listFiles(p, True)
+        while it.hasNext():
+            st = it.next()
+            items.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return hashlib.sha1(repr(sorted(items, key=repr)).encode()).hexdigest()[:16]
+
+
+def stored(spark: SparkSession, path: str, build) -> DataFrame:
+    """The committed table at ``path``, building and committing it first if it is missing."""
+    if not exists(spark, f"{path}/{MARKER}"):
+        build().write.mode("overwrite").parquet(path)
+        touch(spark, f"{path}/{MARKER}")
+    return spark.read.parquet(path)
