@@ -13,7 +13,12 @@ from courtline.operators.dedup import distinct_games, since, trailing_days
 
 
 def with_profile_position(rows: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Attach the profile position by full name; rows without a non-empty one are dropped."""
+    """Attach the profile position by full name; rows without a non-empty one are dropped.
+
+    The profile side has one row per name and grows only with the number of
+    players: AQE broadcasts it when its measured size allows and otherwise
+    keeps a sort-merge join, splitting the partition of a very common name.
+    """
     prof = (profiles.select("full_name", "position")
             .where(F.col("position").isNotNull() & (F.col("position") != "")))
     return rows.withColumn("full_name", full_name()).join(prof, "full_name")

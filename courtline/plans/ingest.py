@@ -30,13 +30,13 @@ def ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> tu
     out_dir = out_dir or dataset_dir(spark, data_dir, "ingest")
     source = f"{data_dir.rstrip('/')}/box_scores.parquet"
     version = _fingerprint(spark, source)
-    clean_path = store.version_path(f"{out_dir}/box_scores_clean", version)
-    bad_path = store.version_path(f"{out_dir}/box_scores_quarantine", version)
-    if not (store.exists(spark, f"{clean_path}/{store.MARKER}")
-            and store.exists(spark, f"{bad_path}/{store.MARKER}")):
+    clean_dir, bad_dir = f"{out_dir}/box_scores_clean", f"{out_dir}/box_scores_quarantine"
+    clean_path = store.committed_path(spark, clean_dir, version)
+    bad_path = store.committed_path(spark, bad_dir, version)
+    if not (clean_path and bad_path):
         valid, invalid = split_valid(read_table(spark, data_dir, "box_scores"))
-        store.commit_version(invalid, f"{out_dir}/box_scores_quarantine", version)
-        store.commit_version(valid, f"{out_dir}/box_scores_clean", version, partition_by=["game_month"])
+        bad_path = store.commit_version(invalid, bad_dir, version)
+        clean_path = store.commit_version(valid, clean_dir, version, partition_by=["game_month"])
     return clean_path, bad_path
 
 

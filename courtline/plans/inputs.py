@@ -46,8 +46,8 @@ class Inputs:
         """
         def load() -> DataFrame:
             tag = hashlib.sha1(repr((self.fingerprint, params)).encode()).hexdigest()[:16]
-            path = dataset_dir(self.spark, self.data_dir, "derived", name, f"v={tag}")
-            return store.stored(self.spark, path, build)
+            table_dir = dataset_dir(self.spark, self.data_dir, "derived", name, tag)
+            return store.stored(self.spark, table_dir, build)
 
         return self.derived(("shared", name, params), load)
 

@@ -54,15 +54,15 @@ def train(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF
         final = final_f.result()
     summary = {"model_type": MO.MODEL_TYPE, "cv_folds": folds, "n_rows": n, **MO.summarize_folds(fold_rows)}
 
-    versions = store.committed_versions(spark, f"{area}/runs")
-    path = store.version_path(f"{area}/runs", (versions[-1] + 1) if versions else 1)
-    final.write().overwrite().save(f"{path}/model")
+    runs = f"{area}/runs"
+    path = store.fresh_path(spark, runs, store.next_version(spark, runs))
+    final.write().save(f"{path}/model")
     spark.createDataFrame(fold_rows, "fold int, n_test bigint, r2 double, mae double, mse double") \
-        .coalesce(1).write.mode("overwrite").parquet(f"{path}/folds")
+        .coalesce(1).write.mode("errorifexists").parquet(f"{path}/folds")
     summary_df = spark.createDataFrame(
         [summary], "model_type string, cv_folds int, n_rows bigint, cv_r2_mean double, "
                    "cv_r2_std double, cv_mae_mean double, cv_mse_mean double")
-    summary_df.coalesce(1).write.mode("overwrite").parquet(f"{path}/summary")
+    summary_df.coalesce(1).write.mode("errorifexists").parquet(f"{path}/summary")
     store.touch(spark, f"{path}/{store.MARKER}")
     # The run log: two parameters and four metrics per run, appended.
     (summary_df.select(F.lit(path).alias("run"), F.current_timestamp().alias("recorded_at"), "*")
@@ -208,15 +208,15 @@ def model_persistence(spark: SparkSession, data_dir: str, as_of: dt.datetime = D
     """
     run = latest_run(spark, data_dir, as_of, inputs)
     model = PipelineModel.load(f"{run}/model")
-    check = f"{run}_roundtrip"
-    model.write().overwrite().save(f"{check}/model")
-    feature_table(spark, data_dir, as_of, inputs=inputs).write.mode("overwrite").parquet(f"{check}/features")
+    check = store.fresh_path(spark, f"{run}_roundtrip", 1)
+    model.write().save(f"{check}/model")
+    feature_table(spark, data_dir, as_of, inputs=inputs).write.mode("errorifexists").parquet(f"{check}/features")
 
     fresh = spark.newSession()
     reloaded = PipelineModel.load(f"{check}/model")
     MO.predict(reloaded, fresh.read.parquet(f"{check}/features")) \
         .select("gameId", "personId", F.col("predicted_fp").alias("b")) \
-        .write.mode("overwrite").parquet(f"{check}/reloaded_predictions")
+        .write.mode("errorifexists").parquet(f"{check}/reloaded_predictions")
 
     feats = spark.read.parquet(f"{check}/features")
     a = MO.predict(model, feats).select("gameId", "personId", F.col("predicted_fp").alias("a"))

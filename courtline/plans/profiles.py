@@ -106,10 +106,9 @@ def player_profiles_refresh(spark: SparkSession, data_dir: str, season_start: dt
     current, written = publish_snapshot(new, t.profile_cache, table_dir)
     if written:
         version = store.committed_versions(spark, table_dir)[-1]
-        report_dir = f"{table_dir}_reports/v={version:06d}"
-        P.profile_changes(current, baseline).write.mode("overwrite").parquet(f"{report_dir}/changes")
-        P.unmatched_players(t.box, t.players, season_start).write.mode("overwrite").parquet(
-            f"{report_dir}/unmatched")
+        store.commit_version(P.profile_changes(current, baseline), f"{table_dir}_changes", version)
+        store.commit_version(P.unmatched_players(t.box, t.players, season_start), f"{table_dir}_unmatched",
+                             version)
     return current
 
 
@@ -146,8 +145,17 @@ def position_backfill(spark: SparkSession, data_dir: str, table_dir: str | None
 
 
 def profile_lookup_export(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """The refreshed profiles as one JSON object keyed by full name, written as one text file."""
-    path = path or dataset_dir(spark, data_dir, "exports", "profiles_json")
-    keyed_json.write_keyed_json(refreshed_profiles(spark, data_dir), "full_name", path)
+    """The refreshed profiles as one JSON object keyed by full name, written as one text file.
+
+    Without ``path`` the file goes to a new export version of the data
+    folder; a given ``path`` must not exist yet.
+    """
+    if path is None:
+        exports = dataset_dir(spark, data_dir, "exports", "profiles_json")
+        path = store.fresh_path(spark, exports, store.next_version(spark, exports))
+        keyed_json.write_keyed_json(refreshed_profiles(spark, data_dir), "full_name", path)
+        store.touch(spark, f"{path}/{store.MARKER}")
+    else:
+        keyed_json.write_keyed_json(refreshed_profiles(spark, data_dir), "full_name", path)
     return keyed_json.read_document(spark, path)
 

@@ -8,12 +8,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: AQE re-plans joins and coalesces shuffle
-# partitions at runtime, skew-join splitting handles hot name keys, and
-# timestamps stay zone-free.
+# partitions at runtime.  Joins with the player-sized tables (profiles,
+# dimension) are broadcast only when their measured size after the shuffle
+# stage is under the adaptive threshold; above it they stay sort-merge joins
+# whose skewed partitions (a very common name) AQE splits.  Timestamps stay
+# zone-free.
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.timestampType": "TIMESTAMP_NTZ",
     "spark.ui.enabled": "false",

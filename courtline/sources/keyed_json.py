@@ -24,7 +24,10 @@ def member_lines(df: DataFrame, key: str) -> DataFrame:
 
 
 def write_keyed_json(df: DataFrame, key: str, path: str) -> str:
-    """Write ``df`` as one JSON object keyed by ``key`` into one text file in folder ``path``."""
+    """Write ``df`` as one JSON object keyed by ``key`` into one text file in folder ``path``.
+
+    ``path`` must not exist yet; nothing is overwritten.
+    """
     spark = df.sparkSession
     braces = spark.createDataFrame([(0, "", "{"), (2, "", "}")], "_o int, _k string, _m string")
     lines = member_lines(df, key).select(F.lit(1).alias("_o"), "_k", "_m").unionByName(braces)
@@ -33,7 +36,7 @@ def write_keyed_json(df: DataFrame, key: str, path: str) -> str:
     ordered = lines.orderBy("_o", "_k").coalesce(1).withColumn("_i", F.monotonically_increasing_id())
     text = F.when((F.col("_o") != 1) | (F.col("_i") == 1), F.col("_m")).otherwise(
         F.concat(F.lit(","), F.col("_m")))
-    ordered.select(text.alias("value")).write.mode("overwrite").text(path)
+    ordered.select(text.alias("value")).write.mode("errorifexists").text(path)
     return path
 
 

@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import hashlib
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 MARKER = "_COMMITTED"
-_VERSION = re.compile(r"^v=(\d+)$")
+# "v=000003" or, for a retry after a stopped attempt, "v=000003.1a2b3c4d".
+_VERSION = re.compile(r"^v=(\d+)(\.[0-9a-f]+)?$")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -30,43 +32,40 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def touch(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
-    fs.create(p, True).close()
+    fs.create(p, False).close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 text file (markers, manifests)."""
-    fs, p = _fs(spark, path)
-    out = fs.create(p, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-
-
-def read_text(spark: SparkSession, path: str) -> str | None:
-    if not exists(spark, path):
-        return None
-    return "\n".join(r.value for r in spark.read.text(path).collect())
-
-
-def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Committed version numbers of a table, ascending."""
+def _committed(spark: SparkSession, table_dir: str) -> dict[int, str]:
+    """Committed version number -> folder (the first committed attempt of each number)."""
     fs, p = _fs(spark, table_dir)
     if not fs.exists(p):
-        return []
-    out = []
-    for status in fs.listStatus(p):
+        return {}
+    out: dict[int, str] = {}
+    for status in sorted(fs.listStatus(p), key=lambda s: s.getPath().getName()):
         m = _VERSION.match(status.getPath().getName())
         if m and fs.exists(status.getPath().suffix("/" + MARKER)):
-            out.append(int(m.group(1)))
-    return sorted(out)
+            out.setdefault(int(m.group(1)), status.getPath().toString())
+    return out
+
+
+def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
+    """Committed version numbers of a table, ascending."""
+    return sorted(_committed(spark, table_dir))
 
 
-def version_path(table_dir: str, version: int) -> str:
-    return f"{table_dir.rstrip('/')}/v={version:06d}"
+def committed_path(spark: SparkSession, table_dir: str, version: int) -> str | None:
+    return _committed(spark, table_dir).get(version)
+
+
+def committed_paths(spark: SparkSession, table_dir: str) -> list[str]:
+    """Folders of all committed versions, in version order."""
+    c = _committed(spark, table_dir)
+    return [c[v] for v in sorted(c)]
 
 
 def latest_path(spark: SparkSession, table_dir: str) -> str | None:
-    versions = committed_versions(spark, table_dir)
-    return version_path(table_dir, versions[-1]) if versions else None
+    c = _committed(spark, table_dir)
+    return c[max(c)] if c else None
 
 
 def read_latest(spark: SparkSession, table_dir: str) -> DataFrame | None:
@@ -74,21 +73,36 @@ def read_latest(spark: SparkSession, table_dir: str) -> DataFrame | None:
     return spark.read.parquet(path) if path else None
 
 
+def next_version(spark: SparkSession, table_dir: str) -> int:
+    versions = committed_versions(spark, table_dir)
+    return (versions[-1] + 1) if versions else 1
+
+
+def fresh_path(spark: SparkSession, table_dir: str, version: int) -> str:
+    """A folder for a new attempt at ``version`` that does not exist yet.
+
+    A stopped attempt leaves its folder without a marker; it is never
+    deleted or reused, the retry simply writes next to it.
+    """
+    base = f"{table_dir.rstrip('/')}/v={version:06d}"
+    return base if not exists(spark, base) else f"{base}.{uuid.uuid4().hex[:8]}"
+
+
 def commit_version(df: DataFrame, table_dir: str, version: int | None = None,
                    partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a version (the next one by default) and mark it committed.
 
-    An uncommitted folder of the same number, left by a stopped run, is
-    overwritten; a committed one is never touched.
+    A version that is already committed is left as it is and its folder
+    returned, so a rerun after a stop writes nothing twice.
     """
     spark = df.sparkSession
     if version is None:
-        versions = committed_versions(spark, table_dir)
-        version = (versions[-1] + 1) if versions else 1
-    path = version_path(table_dir, version)
-    if exists(spark, f"{path}/{MARKER}"):
-        return path
-    writer = df.write.mode("overwrite")
+        version = next_version(spark, table_dir)
+    done = committed_path(spark, table_dir, version)
+    if done:
+        return done
+    path = fresh_path(spark, table_dir, version)
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -115,9 +129,7 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return hashlib.sha1(repr(sorted(items, key=repr)).encode()).hexdigest()[:16]
 
 
-def stored(spark: SparkSession, path: str, build) -> DataFrame:
-    """The committed table at ``path``, building and committing it first if it is missing."""
-    if not exists(spark, f"{path}/{MARKER}"):
-        build().write.mode("overwrite").parquet(path)
-        touch(spark, f"{path}/{MARKER}")
+def stored(spark: SparkSession, table_dir: str, build) -> DataFrame:
+    """The committed table in ``table_dir``, building and committing it first if it is missing."""
+    path = committed_path(spark, table_dir, 1) or commit_version(build(), table_dir, version=1)
     return spark.read.parquet(path)

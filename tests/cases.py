@@ -1,4 +1,7 @@
-"""Small hand-made box-score tables for the semantic cases."""
+"""Small hand-made box-score tables for the semantic cases.
+
+Every player name, team and statistic here is made up for the tests.
+"""
 
 from __future__ import annotations
 
