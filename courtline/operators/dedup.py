@@ -18,10 +18,12 @@ GAME_ORDER = ("gameDate", "gameId", "personId")
 def distinct_games(box: DataFrame) -> DataFrame:
     """One row per (gameId, personId).
 
-    Repeats are copies, so keeping any one of them is exact; the shuffle is
-    hashed on the two ids and is not skewed by popular names.
+    Repeats are copies, so keeping any one of them is exact.  Repeats are
+    rare, so a map-side combine would sort every input split for almost no
+    reduction: the rows are hashed on the two ids first (no popular-name
+    skew) and de-duplicated after that single shuffle.
     """
-    return box.dropDuplicates(list(BOX_KEY))
+    return box.repartition(*BOX_KEY).dropDuplicates(list(BOX_KEY))
 
 
 def named(df: DataFrame) -> DataFrame:

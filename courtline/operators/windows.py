@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtline.session import materialize
+
 
 def _order_desc(order: Sequence[str]) -> list[Column]:
     return [F.col(c).desc() for c in order]
@@ -66,6 +68,9 @@ def lagged_means(
     for v in values:
         rows = rows.withColumn(f"_s_{v}", F.coalesce(F.sum(v).over(w_in_before), F.lit(0.0)))
         rows = rows.withColumn(f"_c_{v}", F.count(v).over(w_in_before))
+    # Three branches read these rows; the checkpoint computes the input once
+    # and keeps its (key, time) partitioning for the chunk aggregate below.
+    rows = materialize(rows)
 
     # Level 2: totals of all earlier chunks of the key (one row per chunk).
     # Aggregating the windowed rows reuses their (key, time) partitioning.

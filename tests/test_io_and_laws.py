@@ -88,11 +88,29 @@ def _plan(df) -> str:
 
 
 def test_plans_use_no_python_or_cartesian_products(spark, small_dir):
-    jobs = [reports.recent_form, reports.daily_top_performers, profiles.game_log_with_profile,
-            reports.hot_players]
-    for job in jobs:
-        plan = _plan(job(spark, small_dir))
-        assert "PythonUDF" not in plan and "CartesianProduct" not in plan and "BroadcastNestedLoop" not in plan
+    from courtline.operators import features as FE
+    from courtline.operators import matchups as M
+    from courtline.operators.history import profile_history
+
+    box = read_table(spark, small_dir, "box_scores")
+    players = read_table(spark, small_dir, "players")
+    cache = read_table(spark, small_dir, "profile_cache")
+    injuries = read_table(spark, small_dir, "injuries")
+    prof = profiles.refreshed_profiles(spark, small_dir)
+    frames = [
+        reports.recent_form(spark, small_dir), reports.daily_top_performers(spark, small_dir),
+        profiles.game_log_with_profile(spark, small_dir), reports.hot_players(spark, small_dir),
+        reports.leader_history(spark, small_dir), reports.fp_consistency(spark, small_dir),
+        P.refresh_profiles(box, players, cache), P.namesakes(box, players), P.distinct_players(box),
+        FE.rolling_form(box, dt.datetime(2024, 10, 22)), M.strength_history(box, prof),
+        FE.training_features_with_injuries(box, prof, injuries, "as_of"),
+        FE.training_features_with_injuries(box, prof, injuries, "exact"),
+        profile_history(box, players, cache),
+    ]
+    for df in frames:
+        plan = _plan(df)
+        for bad in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoop"):
+            assert bad not in plan, bad
 
 
 def test_box_scan_prunes_columns_and_pushes_date_filter(spark, small_dir):
