@@ -8,6 +8,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from courtline import __version__
 from courtline.session import dataset_dir
 from courtline.sources import store
 from courtline.sources.tables import SCHEMAS, read_table
@@ -40,12 +41,13 @@ class Inputs:
     def shared(self, name: str, params: tuple, build: Callable[[], DataFrame]) -> DataFrame:
         """A derived table kept in the work folder for every job over the same inputs.
 
-        Stored under the inputs' fingerprint and ``params``: jobs of later runs
-        read it instead of recomputing it, and any change of an input file
-        leads to a new table.
+        Stored under the library version, the inputs' fingerprint and
+        ``params``: jobs of later runs read it instead of recomputing it, and
+        a new release or any change of an input file leads to a new table.
         """
         def load() -> DataFrame:
-            tag = hashlib.sha1(repr((self.fingerprint, params)).encode()).hexdigest()[:16]
+            key = (__version__, self.fingerprint, params)
+            tag = hashlib.sha1(repr(key).encode()).hexdigest()[:16]
             table_dir = dataset_dir(self.spark, self.data_dir, "derived", name, tag)
             return store.stored(self.spark, table_dir, build)
 

@@ -43,22 +43,22 @@ def build_session(master: str | None = None, app_name: str = "courtline",
 def work_root(spark: SparkSession) -> str:
     """The shared folder for written tables, models and streaming checkpoints.
 
-    It is the cluster's ``spark.checkpoint.dir``.  Only when that is unset
-    does the library fall back to a folder below the session's warehouse
-    (the place the cluster keeps tables anyway) and register it as the
-    checkpoint folder, so ``DataFrame.checkpoint`` works too.
+    It is the cluster's ``spark.checkpoint.dir`` unless the session names its
+    own folder under ``courtline.work.dir``.  Only when neither is set does
+    the library fall back to a folder below the session's warehouse (where
+    the cluster keeps tables anyway).  A checkpoint folder is registered
+    below it when the context has none, so ``DataFrame.checkpoint`` works.
     """
-    root = spark.conf.get(WORK_DIR_KEY, None)
-    if root:
-        return root
     sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    root = spark.conf.get(WORK_DIR_KEY, None)
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_courtline"
-    root = root.rstrip("/")
+        root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+        if not root:
+            root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_courtline"
+        root = root.rstrip("/")
+        spark.conf.set(WORK_DIR_KEY, root)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root + "/checkpoints")
-    spark.conf.set(WORK_DIR_KEY, root)
     return root
 
 

@@ -34,13 +34,17 @@ def odd_dir(data_root) -> str:
 def spark():
     from courtline.session import build_session
 
-    work = tempfile.mkdtemp(prefix="courtline-tests-")
     session = build_session("local[4]", "courtline-tests", {
         "spark.sql.shuffle.partitions": "8",
-        "spark.checkpoint.dir": os.path.join(work, "checkpoint"),
         "spark.driver.memory": "6g",
     })
     session.sparkContext.setLogLevel("ERROR")
+    # A private work folder per test session, so stored tables never leak between runs;
+    # the cluster's spark.checkpoint.dir is kept and only set when it is missing.
+    work = tempfile.mkdtemp(prefix="courtline-tests-")
+    session.conf.set("courtline.work.dir", work)
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(os.path.join(work, "checkpoint"))
     yield session
     session.stop()
 
