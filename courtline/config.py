@@ -12,7 +12,7 @@ import datetime as dt
 SEASON_START = dt.datetime(2024, 10, 22)
 # Last box-score day of the season.
 SEASON_END = dt.date(2025, 4, 12)
-# Reference time for the 30-day jobs (opponent strength, training features).
+# As-of time of the 30-day jobs (opponent strength, training features).
 DEFAULT_AS_OF = dt.datetime(2025, 4, 13, 12, 0, 0)
 # The slate the prediction jobs score.
 PREDICTION_DAY = dt.date(2025, 4, 13)

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the feature jobs, used by the tests."""
+"""DuckDB statements of what the feature jobs return; the tests compare the jobs with them."""
 
 from courtline.plans.matchups_sql import STRENGTH_CTE
 from courtline.plans.profiles_sql import FP_EXPR

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the ingest jobs, used by the tests."""
+"""DuckDB statements of what the ingest jobs return; the tests compare the jobs with them."""
 
 _STATS = ("numMinutes", "points", "assists", "blocks", "steals", "fieldGoalsAttempted", "fieldGoalsMade",
           "threePointersAttempted", "threePointersMade", "freeThrowsAttempted", "freeThrowsMade",

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the opponent-strength jobs, used by the tests."""
+"""DuckDB statements of what the opponent-strength jobs return; the tests compare the jobs with them."""
 
 from courtline.plans.profiles_sql import FP_EXPR, PROFILES_CTE
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the profile jobs, used by the tests.
+"""DuckDB statements of what the profile jobs return; the tests compare the jobs with them.
 
 Each constant states the result of the job of the same name over views
 named after the input tables.  The profile refresh is a CTE the other

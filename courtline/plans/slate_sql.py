@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the slate jobs, used by the tests."""
+"""DuckDB statements of what the slate jobs return; the tests compare the jobs with them."""
 
 from courtline.plans.features_sql import KEPT_CTE, NOT_NULL, OUTPUT
 
