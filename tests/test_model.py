@@ -78,5 +78,8 @@ def test_time_slice_jobs(spark, small_dir, trained):
     assert line["n"] == n // 6
     hold = MD.holdout_refit_evaluation(spark, small_dir).first()
     assert (hold["n_train"], hold["n_test"]) == (n - n // 6, n // 6) and hold["r2"] <= 1
+    # Held-out accuracy: a model refitted on earlier rows beats predicting the mean on later rows.
+    assert hold["r2"] > 0 and hold["mse"] >= hold["mae"] ** 2
     back = MD.expanding_window_backtest(spark, small_dir).orderBy("split").collect()
     assert [(b["n_train"], b["n_test"]) for b in back] == [(n - (6 - k) * (n // 6), n // 6) for k in range(1, 6)]
+    assert all(0 < b["r2"] <= 1 for b in back)
