@@ -12,6 +12,7 @@ import hashlib
 import re
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 MARKER = "_COMMITTED"
@@ -105,7 +106,12 @@ def commit_version(df: DataFrame, table_dir: str, version: int | None = None,
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    try:
+        writer.parquet(path)
+    except AnalysisException:
+        # Another job created the same folder meanwhile: write a separate attempt.
+        path = f"{table_dir.rstrip('/')}/v={version:06d}.{uuid.uuid4().hex[:8]}"
+        writer.parquet(path)
     touch(spark, f"{path}/{MARKER}")
     return path
 

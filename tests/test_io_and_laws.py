@@ -127,3 +127,16 @@ def test_repartitioning_changes_nothing(spark, small_dir):
     b = P.season_totals(box.repartition(13, "personId"))
     assert compare(b, a) == []
     assert set(BOX_SCORE_COLUMNS) <= set(distinct_games(box).columns)
+
+
+def test_store_keeps_stopped_attempts_and_commits_once(spark, scratch):
+    from courtline.sources import store
+
+    table = f"{scratch}/t"
+    spark.range(2).write.parquet(f"{table}/v=000001")  # a stopped attempt: no marker
+    assert store.committed_versions(spark, table) == []
+    first = store.commit_version(spark.range(3), table, 1)
+    again = store.commit_version(spark.range(5), table, 1)
+    assert first.rsplit("/", 1)[-1] == again.rsplit("/", 1)[-1] != "v=000001"
+    assert store.exists(spark, f"{table}/v=000001")
+    assert store.read_latest(spark, table).count() == 3
