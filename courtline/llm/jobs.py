@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import os
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm import quality, toxicity
+from courtline.llm import byte_bpe, edits, neighbours, packing, quality, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,6 +22,23 @@ def _fold(key: str, folds: int) -> Column:
     return F.crc32(F.col(key).cast("string")) % folds
 
 
+def _little_endian(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row's ids as bytes, beside its other columns."""
+    for batch in batches:
+        ids = batch.column(1)
+        data, stops = ids.flatten().to_numpy().astype("<u4").tobytes(), 4 * (ids.offsets.to_numpy() - ids.offsets[0].as_py())
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.diff(stops) // 4, pa.int64()), pa.array([data[a:b] for a, b in zip(stops[:-1], stops[1:])], pa.binary()), batch.column(2)],
+                                         ["doc_id", "n_tokens", "ids", "decoded"])
+
+
+def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of every document's byte-level BPE ids and of the bytes decoded from them."""
+    ranks = byte_bpe.read_ranks(spark, f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
+    encoded = byte_bpe.encode_texts(_table(spark, data_dir, "documents").select("doc_id", "text"), ranks).select("doc_id", "ids")
+    decoded = byte_bpe.decode_ids(encoded, ranks).mapInArrow(_little_endian, "doc_id long, n_tokens long, ids binary, decoded binary")
+    return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document, learned from the labels outside fold 2 of 4."""
     documents, labels = _table(spark, data_dir, "documents").select("doc_id", "text"), _table(spark, data_dir, "labels")
@@ -24,6 +46,23 @@ def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scored(quality.score_quality(documents, model), _fold("doc_id", 4) == 2)
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 nearest vectors of every hundredth one."""
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return neighbours.nearest_neighbours(vectors.where(F.col("vec_id") % 100 == 0), vectors)
+
+
+def fingerprint_robustness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint, compared with that of its edited text and of the next document."""
+    return edits.compare_with_edits(_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of every document stands in training sequences of 1024 tokens."""
+    tokenizer = packing.read_tokenizer(spark, f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    return packing.pack_pieces(packing.cut_documents(_table(spark, data_dir, "documents"), tokenizer).drop("ids"))
+
+
 def text_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labels outside fold 1 of 3."""
     documents, labels = _table(spark, data_dir, "documents").select("doc_id", "text"), _table(spark, data_dir, "labels")
