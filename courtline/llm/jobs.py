@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm import byte_bpe, edits, neighbours, packing, quality, toxicity
+from courtline.llm import byte_bpe, edits, neighbours, ngram_join, packing, quality, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -46,6 +46,12 @@ def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scored(quality.score_quality(documents, model), _fold("doc_id", 4) == 2)
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose 4-word shingles agree to at least 85 %."""
+    found = ngram_join.join_similar(_table(spark, data_dir, "documents"))
+    return found.select("doc_id", F.col("n_grams").alias("n_shingles"), F.col("component").alias("component_id"))
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 nearest vectors of every hundredth one."""
     vectors = _table(spark, data_dir, "embeddings").select("vec_id", "embedding")
