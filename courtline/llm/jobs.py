@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm import byte_bpe, edits, neighbours, ngram_join, packing, quality, toxicity
+from courtline.llm import byte_bpe, edits, neighbours, ngram_join, packing, quality, suffix_dedup, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -58,6 +58,12 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.nearest_neighbours(vectors.where(F.col("vec_id") % 100 == 0), vectors)
 
 
+def earlier_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without runs of 50 bytes that an earlier one has."""
+    kept = suffix_dedup.remove_repeats(_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def fingerprint_robustness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint, compared with that of its edited text and of the next document."""
     return edits.compare_with_edits(_table(spark, data_dir, "documents").select("doc_id", "text"))
