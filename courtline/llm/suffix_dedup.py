@@ -28,9 +28,11 @@ from courtline.llm.words import Chunk
 from courtline.session import materialize
 
 LENGTH = 50
-GRAM = 16
-#: Runs in one segment at most, and occurrences from which an anchor's runs go their own ways.
-RUNS_PER_SEGMENT, FREQUENT = 64, 24
+GRAM = 24
+#: Runs in one segment at most, and different segments from which an anchor's runs go their own ways.
+RUNS_PER_SEGMENT, FREQUENT = 64, 2000
+#: Letters in one column of suffix arrays that are built side by side.
+HEIGHT = 2000
 #: Bytes of segments that a task sorts at once.
 BYTES_AT_ONCE = 6 << 20
 _NONE = np.int64((1 << 63) - 1)
@@ -41,45 +43,65 @@ class Segments:
 
     def __init__(self, chunk: Chunk, length: int):
         self.chunk, self.length = chunk, length
-        size = len(chunk.data)
-        starts = np.arange(max(0, size - length + 1))
-        if len(starts):
-            least = chunk.spans(np.arange(size - GRAM + 1), np.arange(GRAM, size + 1))
-            span, width = 1, length - GRAM + 1
-            while 2 * span <= width:
-                least = np.minimum(least[:-span], least[span:])
-                span *= 2
-            least = np.minimum(least[:len(starts)], least[width - span:][:len(starts)])
-            owner = np.repeat(np.arange(len(chunk.offsets) - 1), np.diff(chunk.offsets))[:len(starts)]
-            inside = starts + length <= chunk.offsets[owner + 1]
-            starts, least, owner = starts[inside], least[inside], owner[inside]
-        else:
-            least, owner = np.zeros(0, np.uint64), starts
-        first = np.ones(len(starts), bool)
-        first[1:] = (least[1:] != least[:-1]) | (owner[1:] != owner[:-1])
-        begin = np.flatnonzero(first)
-        place = np.arange(len(starts)) - np.repeat(begin, np.diff(begin, append=len(starts)))
-        first |= place % RUNS_PER_SEGMENT == 0
-        begin = np.flatnonzero(first)
-        self.runs = np.diff(begin, append=len(starts))
-        self.anchor, self.start, self.owner = least[begin], starts[begin], owner[begin]
+        size, bounds = len(chunk.data), chunk.offsets
+        if size < length:
+            self.runs = self.start = self.owner = np.zeros(0, np.int64)
+            self.anchor = self.text = np.zeros(0, np.uint64)
+            return
+        least = chunk.spans(np.arange(size - GRAM + 1), np.arange(GRAM, size + 1))
+        span, width = 1, length - GRAM + 1
+        while 2 * span <= width:
+            least = np.minimum(least[:-span], least[span:])
+            span *= 2
+        runs = size - length + 1
+        least = np.minimum(least[:runs], least[width - span:][:runs])
+        first = np.empty(runs + 1, bool)
+        first[0] = first[runs] = True
+        np.not_equal(least[1:], least[:-1], out=first[1:runs])
+        for edge in (bounds, bounds[1:] - length + 1):  # runs of the next text; runs that would reach into it
+            first[edge[(edge >= 0) & (edge < runs)]] = True
+        start = np.flatnonzero(first)
+        count = np.diff(start)
+        parts = -(-count // RUNS_PER_SEGMENT)
+        step = RUNS_PER_SEGMENT * (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts))
+        self.start = np.repeat(start[:-1], parts) + step
+        self.runs = np.minimum(np.repeat(count, parts) - step, RUNS_PER_SEGMENT)
+        self.owner = np.searchsorted(bounds, self.start, "right") - 1
+        self.anchor = least[self.start]
+        self.text = self._texts()
+        self._keep(self.start + length <= bounds[self.owner + 1])
+
+    def _texts(self) -> np.ndarray:
+        return self.chunk.spans(self.start, self.start + self.runs + self.length - 1) + self.runs.astype(np.uint64)
+
+    def _keep(self, which: np.ndarray) -> None:
+        for name in ("start", "runs", "owner", "anchor", "text"):
+            setattr(self, name, getattr(self, name)[which])
+
+    def anchors(self) -> tuple[np.ndarray, np.ndarray]:
+        """The anchors and how many different segments each has."""
+        return distinct_keys(self.anchor[np.unique(self.text, return_index=True)[1]])
 
     def chosen(self, counts: np.ndarray) -> None:
-        """Keep segments whose anchor occurs twice or more, and take very frequent ones apart."""
-        own, _ = distinct_keys(self.anchor)
+        """Keep segments that can repeat, and take those of very frequent anchors apart."""
+        own = np.unique(self.anchor >> np.uint64(16))
         often = counts[np.searchsorted(own, self.anchor >> np.uint64(16))]
-        parts = np.where(often > 1, np.where(often > FREQUENT, self.runs, 1), 0)
-        alone = np.repeat(often > FREQUENT, parts)
-        step = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-        self.start = np.repeat(self.start, parts) + step
-        self.runs = np.where(alone, 1, np.repeat(self.runs, parts))
-        self.anchor, self.owner = np.repeat(self.anchor, parts), np.repeat(self.owner, parts)
-        self.text = self.chunk.spans(self.start, self.start + self.runs + self.length - 1)
-        self.anchor = np.where(alone, self.text, self.anchor)
+        _, which, times = np.unique(self.text, return_inverse=True, return_counts=True)
+        shared = (often > 1) | (times[which] > 1)
+        self._keep(shared)
+        often = often[shared] > FREQUENT
+        if often.any():
+            parts = np.where(often, self.runs, 1)
+            alone = np.repeat(often, parts)
+            self._keep(np.repeat(np.arange(len(parts)), parts))
+            self.start = self.start + np.arange(len(alone)) - np.repeat(np.cumsum(parts) - parts, parts)
+            self.runs = np.where(alone, 1, self.runs)
+            self.text = self._texts()
+            self.anchor = np.where(alone, self.text, self.anchor)
 
     def distinct(self, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """One segment of each text, the smallest document rank that has it, and each segment's number among these."""
-        texts, first, which = np.unique(self.text + self.runs.astype(np.uint64), return_index=True, return_inverse=True)
+        texts, first, which = np.unique(self.text, return_index=True, return_inverse=True)
         least = np.full(len(texts), _NONE)
         np.minimum.at(least, which, rank[self.owner])
         return first, least, which
@@ -98,32 +120,40 @@ def _smallest(texts: list[bytes], keys: np.ndarray, ranks: np.ndarray, length: i
     runs = np.concatenate([[0], np.cumsum(sizes - length + 1)])
     least = np.repeat(ranks, np.diff(runs))
     edge = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    many = np.flatnonzero(np.repeat(np.diff(edge, append=len(keys)) > 1, np.diff(edge, append=len(keys))))
-    if not len(many):
-        return least, runs
-    # Whole keys go side by side into columns of one height.
-    key_of = np.cumsum(np.append(False, keys[many][1:] != keys[many][:-1]))
-    weight = np.bincount(key_of, sizes[many] + 1).astype(np.int64)
-    height = max(1000, int(weight.max())) + 1
-    column, used, columns = [], 0, 0
+    members = np.diff(edge, append=len(keys))
+    weight = np.add.reduceat(sizes + 1, edge)
+    # A key of very many segments would make every column as long; its runs are compared by their hashes.
+    for which, settle in (((members > 1) & (weight < HEIGHT), _sort_together), ((members > 1) & (weight >= HEIGHT), _match_hashes)):
+        if which.any():
+            settle(texts, np.flatnonzero(np.repeat(which, members)), members[which], ranks, runs, length, least)
+    return least, runs
+
+
+def _sort_together(texts: list[bytes], many: np.ndarray, members: np.ndarray, ranks: np.ndarray, runs: np.ndarray, length: int, least: np.ndarray) -> None:
+    """Put the smallest ranks of the runs of segments ``many`` into ``least``."""
+    sizes = np.fromiter((len(texts[k]) for k in many), np.int64, len(many))
+    weight = np.add.reduceat(sizes + 1, np.cumsum(members) - members)
+    # Whole keys go one above the other into columns of one height.
+    height = min(HEIGHT, max(int(weight.max()), int(weight.sum()) // 1000)) + 1
+    columns, used, column = 0, 0, []
     for w in weight.tolist():
         if used + w >= height:
             columns, used = columns + 1, 0
         column.append(columns)
         used += w
     columns += 1
-    column = np.array(column)[key_of]
-    top = np.cumsum(sizes[many] + 1) - sizes[many] - 1
+    column = np.repeat(column, members)
+    top = np.cumsum(sizes + 1) - sizes - 1
     head = np.flatnonzero(np.append(True, column[1:] != column[:-1]))
     top -= np.repeat(top[head], np.diff(head, append=len(column)))
     letters = np.ones((height, columns), np.int32)
     letters[-1] = 0
     data = np.frombuffer(b"".join([texts[k] for k in many]), np.uint8)
-    inner = np.arange(len(data)) - np.repeat(np.cumsum(sizes[many]) - sizes[many], sizes[many])
-    row, col = np.repeat(top, sizes[many]) + inner, np.repeat(column, sizes[many])
+    inner = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    row, col = np.repeat(top, sizes) + inner, np.repeat(column, sizes)
     letters[row, col] = data.astype(np.int32) + 2
     owner = np.full((height, columns), _NONE)
-    owner[row, col] = np.repeat(ranks[many], sizes[many])
+    owner[row, col] = np.repeat(ranks[many], sizes)
     arrays = suffix_arrays(letters)
     order = arrays.T.ravel()
     new = common_prefixes(letters, arrays).ravel()[order] < length
@@ -131,10 +161,23 @@ def _smallest(texts: list[bytes], keys: np.ndarray, ranks: np.ndarray, length: i
     group = np.flatnonzero(new)
     found = np.empty(height * columns, np.int64)
     found[order] = np.repeat(np.minimum.reduceat(owner.ravel()[order], group), np.diff(group, append=len(order)))
-    whole = inner <= np.repeat(sizes[many] - length, sizes[many])  # a run starts here
-    target = np.repeat(runs[:-1][many], sizes[many]) + inner
+    whole = inner <= np.repeat(sizes - length, sizes)  # a run starts here
+    target = np.repeat(runs[:-1][many], sizes) + inner
     least[target[whole]] = found[(row * columns + col)[whole]]
-    return least, runs
+
+
+def _match_hashes(texts: list[bytes], many: np.ndarray, members: np.ndarray, ranks: np.ndarray, runs: np.ndarray, length: int, least: np.ndarray) -> None:
+    """As :func:`_sort_together`, for keys with more segments than fit a column."""
+    sizes = np.fromiter((len(texts[k]) for k in many), np.int64, len(many))
+    top = np.cumsum(sizes) - sizes
+    count = sizes - length + 1
+    step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    start = np.repeat(top, count) + step
+    data = np.frombuffer(b"".join([texts[k] for k in many]), np.uint8)
+    _, which = np.unique(Chunk(None, data, None, fold_case=False).spans(start, start + length), return_inverse=True)
+    best = np.full(int(which.max()) + 1, _NONE)
+    np.minimum.at(best, which, np.repeat(ranks[many], count))
+    least[np.repeat(runs[:-1][many], count) + step] = best[which]
 
 
 def _shard(length: int):
@@ -198,7 +241,7 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, key: str = "doc_i
     kind = documents.schema[key].dataType.simpleString()
 
     def anchors(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
-        return distinct_keys(Segments(chunk, length).anchor)
+        return Segments(chunk, length).anchors()
 
     def send(chunk: Chunk, counts: np.ndarray) -> pa.Table:
         own = Segments(chunk, length)
