@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm import byte_bpe, edits, neighbours, ngram_join, packing, quality, suffix_dedup, toxicity
+from courtline.llm import byte_bpe, edits, interpolation, neighbours, ngram_join, packing, quality, suffix_dedup, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -58,9 +58,16 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.nearest_neighbours(vectors.where(F.col("vec_id") % 100 == 0), vectors)
 
 
+def text_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model scores of every document, learned from those outside fold 2 of 7."""
+    held_out = _fold("doc_id", 7) == 2
+    scores = interpolation.score_texts(_table(spark, data_dir, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def earlier_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without runs of 50 bytes that an earlier one has."""
-    kept = suffix_dedup.remove_repeats(_table(spark, data_dir, "documents"))
+    kept = suffix_dedup.remove_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 

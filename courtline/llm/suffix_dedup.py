@@ -21,6 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from courtline.llm.suffix_arrays import common_prefixes, suffix_arrays
 from courtline.llm.tally import distinct_keys, document_blocks, expand, open_block, squeeze, tally
@@ -229,16 +230,18 @@ def _shard(length: int):
 
 
 def remove_repeats(documents: DataFrame, length: int = LENGTH, key: str = "doc_id") -> DataFrame:
-    """``(key, kept, n_bytes, n_removed, n_spans)``: every document without what an earlier one has.
+    """Every document without what an earlier one has.
 
     A byte goes if a run of ``length`` bytes over it also starts in a document with a
     smaller key.  Runs are judged on the texts as they came, never cross documents,
-    and may overlap.  ``kept`` holds the bytes that are left, ``n_spans`` counts the
-    removed stretches.  Null texts are empty; a null key comes after all others, and
-    rows with equal keys keep what they share.
+    and may overlap.  Instead of ``text`` there is ``kept``, the bytes that are left,
+    with the numbers ``n_bytes``, ``n_removed`` and ``n_spans`` (removed stretches);
+    all other columns stay, but for those already called so.  Null texts are empty; a
+    null key comes after all others, and rows with equal keys keep what they share.
     """
-    blocks = document_blocks(documents.select(F.col(key), "text", F.coalesce(F.col(key).cast("long"), F.lit(int(_NONE))).alias("_rank")), key, "_rank")
-    kind = documents.schema[key].dataType.simpleString()
+    others = [c for c in documents.columns if c not in ("text", "kept", "n_bytes", "n_removed", "n_spans", "_rank")]
+    blocks = document_blocks(documents.withColumn("_rank", F.coalesce(F.col(key).cast("long"), F.lit(int(_NONE)))), *others, "_rank")
+    schema = documents.select(*others).schema.add("kept", "binary").add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long")
 
     def anchors(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
         return Segments(chunk, length).anchors()
@@ -274,13 +277,13 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, key: str = "doc_i
         opens[full] = gone[full]
         removed, spans = (np.diff(np.concatenate([[0], np.cumsum(x)])[bounds]) for x in (gone, opens))
         left, stops = chunk.data[~gone].tobytes(), np.cumsum(np.append(0, np.diff(bounds) - removed)).tolist()
-        return pa.table({key: chunk.column(key), "kept": pa.array([left[a:b] for a, b in zip(stops, stops[1:])], pa.binary()),
+        return pa.table({**{c: chunk.column(c) for c in others}, "kept": pa.array([left[a:b] for a, b in zip(stops, stops[1:])], pa.binary()),
                          "n_bytes": np.diff(bounds), "n_removed": removed.astype(np.int64), "n_spans": spans.astype(np.int64)})
 
-    return _exchange(blocks, tally(blocks, anchors, fold_case=False), send, cut, length, f"`{key}` {kind}, kept binary, n_bytes long, n_removed long, n_spans long")
+    return _exchange(blocks, tally(blocks, anchors, fold_case=False), send, cut, length, schema)
 
 
-def _exchange(blocks: DataFrame, counts: DataFrame, send, cut, length: int, schema: str) -> DataFrame:
+def _exchange(blocks: DataFrame, counts: DataFrame, send, cut, length: int, schema: StructType) -> DataFrame:
     """Send segments to their shards and give each block its shards' news."""
     counts = materialize(counts.select("block", "slice", "counts"))
 
