@@ -25,18 +25,20 @@ SLICES = 1024
 #: Keys travel with the upper 48 bits of their hash.
 KEY_BYTES = 6
 _EDGES = np.arange(SLICES, dtype=np.uint64) << np.uint64(8 * KEY_BYTES - 10)
-_ZSTD = pa.Codec("zstd", 1)
+_QUICK, _SMALL = pa.Codec("zstd", 1), pa.Codec("zstd", 7)
+#: Bytes of a key's distance from the one before it in its slice, and of its weight.
+_STEP_BYTES, _WEIGHT_BYTES = 5, 4
 
 Keys = Callable[[Chunk], tuple[np.ndarray, np.ndarray]]
 
 
-def squeeze(data: bytes) -> bytes:
-    """Compressed bytes, led by the length that they had."""
-    return len(data).to_bytes(8, "little") + _ZSTD.compress(data, asbytes=True)
+def squeeze(data: bytes, small: bool = False) -> bytes:
+    """Compressed bytes, led by the length that they had; ``small`` takes more time for fewer bytes."""
+    return len(data).to_bytes(8, "little") + (_SMALL if small else _QUICK).compress(data, asbytes=True)
 
 
 def expand(data: bytes) -> bytes:
-    return _ZSTD.decompress(data[8:], int.from_bytes(data[:8], "little"), asbytes=True)
+    return _QUICK.decompress(data[8:], int.from_bytes(data[:8], "little"), asbytes=True)
 
 
 def document_blocks(documents: DataFrame, *columns: str) -> DataFrame:
@@ -47,7 +49,7 @@ def document_blocks(documents: DataFrame, *columns: str) -> DataFrame:
             with pa.ipc.new_stream(sink, chunk.batch.schema) as out:
                 # Rows are copied so that a slice does not carry its whole batch.
                 out.write_batch(pa.concat_batches([chunk.batch]).take(pa.array(np.arange(chunk.batch.num_rows))))
-            yield pa.RecordBatch.from_arrays([pa.array([squeeze(sink.getvalue().to_pybytes())], pa.binary())], ["documents"])
+            yield pa.RecordBatch.from_arrays([pa.array([squeeze(sink.getvalue().to_pybytes(), small=True)], pa.binary())], ["documents"])
 
     return materialize(documents.select("text", *columns).mapInArrow(pack, "documents binary")
                        .select(F.monotonically_increasing_id().alias("block"), "documents"))
@@ -83,30 +85,35 @@ def tally(blocks: DataFrame, keys: Keys, fold_case: bool = True) -> DataFrame:
             for block, data in zip(batch.column(0).to_pylist(), batch.column(1)):
                 own, weights = keys(open_block(data.as_py(), fold_case))
                 cuts = np.append(np.searchsorted(own, _EDGES), len(own)).tolist()
-                packed = np.ascontiguousarray(own.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]).tobytes()
-                heavy = weights.astype("<u4").tobytes()
+                steps = np.diff(own, prepend=own[:1])
+                opens = np.flatnonzero(np.diff(own >> np.uint64(8 * KEY_BYTES - 10), prepend=np.uint64(SLICES)))
+                steps[opens] = own[opens] & (_EDGES[1] - np.uint64(1))
+                # Each byte of all numbers stands together, which leaves little of the upper ones when compressed.
+                planes = np.concatenate([steps.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_STEP_BYTES], weights.astype("<u4").view(np.uint8).reshape(-1, 4)], axis=1).T
                 filled = [s for s in range(SLICES) if cuts[s] < cuts[s + 1]]
                 yield pa.RecordBatch.from_arrays([
                     pa.array([block] * len(filled), pa.int64()), pa.array(filled, pa.int32()),
-                    pa.array([packed[KEY_BYTES * cuts[s]:KEY_BYTES * cuts[s + 1]] for s in filled], pa.binary()),
-                    pa.array([heavy[4 * cuts[s]:4 * cuts[s + 1]] for s in filled], pa.binary())], ["block", "slice", "keys", "weights"])
+                    pa.array([squeeze(planes[:, cuts[s]:cuts[s + 1]].tobytes()) for s in filled], pa.binary())], ["block", "slice", "keys"])
 
     def add(table: pa.Table) -> pa.Table:
-        parts = table["keys"].to_pylist()
-        packed = np.frombuffer(b"".join(parts), np.uint8).reshape(-1, KEY_BYTES)
-        wide = np.zeros((len(packed), 8), np.uint8)
-        wide[:, :KEY_BYTES] = packed
-        coded = pa.array(wide.view("<u8").ravel()).dictionary_encode()
+        parts = [np.frombuffer(expand(p), np.uint8).reshape(_STEP_BYTES + _WEIGHT_BYTES, -1) for p in table["keys"].to_pylist()]
+        planes = np.concatenate(parts, axis=1)
+        wide = np.zeros((planes.shape[1], 8), np.uint8)
+        wide[:, :_STEP_BYTES] = planes[:_STEP_BYTES].T
+        stops = np.cumsum([0] + [p.shape[1] for p in parts])
+        sums = np.cumsum(wide.view("<u8").ravel())
+        keys = sums - np.repeat(np.append(np.uint64(0), sums[stops[1:-1] - 1]), np.diff(stops))
+        coded = pa.array(keys).dictionary_encode()
         which = coded.indices.to_numpy()
-        weights = np.frombuffer(b"".join(table["weights"].to_pylist()), "<u4")
+        weights = np.ascontiguousarray(planes[_STEP_BYTES:].T).view("<u4").ravel()
         sums = np.bincount(which, weights, len(coded.dictionary))
         counts = np.minimum(sums, 2**32 - 1).astype("<u4")[which].tobytes()
-        stops = np.concatenate([[0], np.cumsum([len(p) // KEY_BYTES for p in parts])]).tolist()
+        stops = stops.tolist()
         return pa.table({
             "block": table["block"], "slice": table["slice"], "counts": pa.array([squeeze(counts[4 * a:4 * b]) for a, b in zip(stops, stops[1:])], pa.binary()),
             "distinct": pa.array([int((sums > 0).sum())] * len(parts), pa.int64()), "total": pa.array([int(sums.sum())] * len(parts), pa.int64())})
 
-    sent = blocks.mapInArrow(send, "block long, slice int, keys binary, weights binary")
+    sent = blocks.mapInArrow(send, "block long, slice int, keys binary")
     return sent.groupBy("slice").applyInArrow(add, "block long, slice int, counts binary, distinct long, total long")
 
 
