@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm import byte_bpe, edits, interpolation, neighbours, ngram_join, packing, quality, suffix_dedup, toxicity
+from courtline.llm import byte_bpe, edits, interpolation, neighbours, ngram_join, packing, passages, quality, suffix_dedup, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,6 +31,11 @@ def _little_endian(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                                          ["doc_id", "n_tokens", "ids", "decoded"])
 
 
+def near_duplicate_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that an earlier document has in nearly the same words."""
+    return passages.repeated_passages(_table(spark, data_dir, "documents"))
+
+
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of every document's byte-level BPE ids and of the bytes decoded from them."""
     ranks = byte_bpe.read_ranks(spark, f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")

@@ -111,14 +111,14 @@ def _links(classes: DataFrame, percent: int) -> DataFrame:
     first = compared(columns.where("head <> mark").select(F.col("head").alias("a"), F.col("mark").alias("b")).distinct())
     links = first.where(enough).select("a", "b")
     groups = connected_components(links)
-    # What is left: sets of one column in different groups, as far apart from its head as a link allows.
+    # What is left: sets that met the same head, in different groups, with distances to it as alike as a link needs.
     near = first.select(F.col("a").alias("head"), F.col("b").alias("mark"), (F.col("common") / F.col("all")).alias("near"))
     labelled = (columns.join(groups.withColumnRenamed("node", "mark"), "mark", "left").join(near, ["head", "mark"], "left")
-                .select("gram", "band", "mark", "size", F.coalesce("component", "mark").alias("component"), F.coalesce("near", F.lit(1.0)).alias("near")))
-    mixed = labelled.groupBy("gram", "band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("gram", "band")
-    labelled = materialize(labelled.join(mixed, ["gram", "band"]).where("near < 1"))
+                .select("head", "mark", "size", F.coalesce("component", "mark").alias("component"), F.coalesce("near", F.lit(1.0)).alias("near")).distinct())
+    mixed = labelled.groupBy("head").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("head")
+    labelled = materialize(labelled.join(mixed, "head").where("near < 1"))
     a, b = labelled.alias("a"), labelled.alias("b")
-    rest = a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.band") == F.col("b.band")) & (F.col("a.mark") < F.col("b.mark"))
+    rest = a.join(b, (F.col("a.head") == F.col("b.head")) & (F.col("a.mark") < F.col("b.mark"))
                   & (F.col("a.component") != F.col("b.component")) & (100 * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size"))
                   & (100 * F.abs(F.col("a.near") - F.col("b.near")) <= 100 - percent + 1e-6))
     second = compared(rest.select(F.col("a.mark").alias("a"), F.col("b.mark").alias("b")).distinct())

@@ -117,8 +117,12 @@ def tally(blocks: DataFrame, keys: Keys, fold_case: bool = True) -> DataFrame:
     return sent.groupBy("slice").applyInArrow(add, "block long, slice int, counts binary, distinct long, total long")
 
 
-def use_counts(blocks: DataFrame, tallies: list[DataFrame], use: Callable[..., pa.Table], schema: str, fold_case: bool = True) -> DataFrame:
-    """``use(chunk, *counts)`` for each block, with one array of counts for each tally, in the order of its keys."""
+def use_counts(blocks: DataFrame, tallies: list[DataFrame], use: Callable[..., pa.Table], schema: str, fold_case: bool = True,
+               number: bool = False) -> DataFrame:
+    """``use(chunk, *counts)`` for each block, with one array of counts for each tally, in the order of its keys.
+
+    With ``number``, the block's number comes before the counts.
+    """
     replies = [t.select("block", F.lit(k).alias("tally"), "slice", "counts") for k, t in enumerate(tallies)]
     united, kinds = replies[0], len(tallies)
     for reply in replies[1:]:
@@ -128,6 +132,7 @@ def use_counts(blocks: DataFrame, tallies: list[DataFrame], use: Callable[..., p
         found: list[list] = [[] for _ in range(kinds)]
         for k, part, counts in sorted(zip(right["tally"].to_pylist(), right["slice"].to_pylist(), right["counts"].to_pylist()), key=lambda r: r[:2]):
             found[k].append(expand(counts))
-        return use(open_block(left["documents"][0].as_py(), fold_case), *(np.frombuffer(b"".join(f), "<u4") for f in found))
+        own = [left["block"][0].as_py()] if number else []
+        return use(open_block(left["documents"][0].as_py(), fold_case), *own, *(np.frombuffer(b"".join(f), "<u4") for f in found))
 
     return blocks.groupBy("block").cogroup(united.groupBy("block")).applyInArrow(apply, schema)
