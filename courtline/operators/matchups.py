@@ -49,7 +49,7 @@ def opponent_strength_from_rows(rows: DataFrame, measure: str = "points") -> Dat
     """Long table (opponentteamName, position, avg_fp_allowed) from played rows with positions.
 
     Every kept team gets a row for every code that occurs in the rows, 0
-    where it has none; a code nobody holds gets no rows at all, so lookups
+    where it has none or none with a value; a code nobody holds gets no rows at all, so lookups
     for it miss.
     """
     wide = wide_from_rows(rows, measure)
@@ -59,7 +59,7 @@ def opponent_strength_from_rows(rows: DataFrame, measure: str = "points") -> Dat
         F.explode(F.array(*[
             F.struct(F.lit(c).alias("position"),
                      F.when(F.coalesce(F.col(f"{c}_n"), F.lit(0)) == 0, F.lit(0.0))
-                     .otherwise(F.col(f"{c}_avg")).alias("avg_fp_allowed"))
+                     .otherwise(F.coalesce(F.col(f"{c}_avg"), F.lit(0.0))).alias("avg_fp_allowed"))
             for c in POSITION_CODES
         ])).alias("_cell"),
     ).select("opponentteamName", "_cell.*")

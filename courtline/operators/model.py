@@ -22,11 +22,11 @@ from courtline.session import work_root
 
 # Gradient-boosting settings; the seed makes refits reproducible.
 GBT_PARAMS = {
-    "maxIter": 40,
+    "maxIter": 100,
     "stepSize": 0.1,
     "maxDepth": 5,
     "minInstancesPerNode": 20,
-    "maxBins": 64,
+    "maxBins": 255,
     "subsamplingRate": 1.0,
     "seed": 42,
 }

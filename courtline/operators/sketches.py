@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# HyperLogLog++ relative standard deviation; 5% error is five standard deviations away.
-DISTINCT_RSD = 0.01
+# Registers of the sketch, as a power of two: nearly exact for small groups, within 5% for all.
+DISTINCT_BITS = 14
 # Percentile sketch accuracy: rank error at most n / accuracy (0.1% of the rows).
 QUANTILE_ACCURACY = 1000
 
 
-def approx_distinct_by(df: DataFrame, group: str, col: str, out: str, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """HyperLogLog++ estimate of distinct ``col`` per ``group`` (a double)."""
-    return df.groupBy(group).agg(F.approx_count_distinct(col, rsd).cast("double").alias(out))
+def approx_distinct_by(df: DataFrame, group: str, col: str, out: str, bits: int = DISTINCT_BITS) -> DataFrame:
+    """HyperLogLog sketch estimate of distinct ``col`` per ``group`` (a double)."""
+    return df.groupBy(group).agg(F.hll_sketch_estimate(F.hll_sketch_agg(col, bits)).cast("double").alias(out))
 
 
 def approx_quantiles_by(df: DataFrame, group: str, col: str, quantiles=(0.1, 0.5, 0.9),

@@ -26,7 +26,7 @@ def features(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS
 def training_features(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
                       days: int = LOOKBACK_DAYS, table_dir: str | None = None) -> DataFrame:
     """Build the feature table and write it as the version of this as-of time."""
-    table_dir = table_dir or dataset_dir(spark, data_dir, "training_features")
+    table_dir = table_dir or dataset_dir(spark, data_dir, "training_features", Inputs(spark, data_dir).key(as_of, days))
     version = int(as_of.strftime("%Y%m%d%H%M"))
     return spark.read.parquet(store.commit_version(features(spark, data_dir, as_of, days), table_dir, version))
 

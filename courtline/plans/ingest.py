@@ -19,7 +19,7 @@ def _fingerprint(spark: SparkSession, path: str) -> int:
     The same input gives the same version, so a rerun (or a restart after a
     stop) finds the committed version and leaves it as it is.
     """
-    fs, p = store._fs(spark, path)
+    fs, p = store.file_system(spark, path)
     items = sorted((s.getPath().toString(), s.getLen(), s.getModificationTime())
                    for s in fs.listStatus(p))
     return int(hashlib.sha1(repr(items).encode()).hexdigest()[:8], 16)

@@ -38,6 +38,10 @@ class Inputs:
         paths = [f"{self.data_dir.rstrip('/')}/{name}.parquet" for name in SCHEMAS]
         return store.fingerprint(self.spark, paths)
 
+    def key(self, *params) -> str:
+        """A name for what is made from these inputs with ``params`` by this version of the library."""
+        return hashlib.sha1(repr((__version__, self.fingerprint, params)).encode()).hexdigest()[:16]
+
     def shared(self, name: str, params: tuple, build: Callable[[], DataFrame]) -> DataFrame:
         """A derived table kept in the work folder for every job over the same inputs.
 
@@ -46,9 +50,7 @@ class Inputs:
         a new release or any change of an input file leads to a new table.
         """
         def load() -> DataFrame:
-            key = (__version__, self.fingerprint, params)
-            tag = hashlib.sha1(repr(key).encode()).hexdigest()[:16]
-            table_dir = dataset_dir(self.spark, self.data_dir, "derived", name, tag)
+            table_dir = dataset_dir(self.spark, self.data_dir, "derived", name, self.key(*params))
             return store.stored(self.spark, table_dir, build)
 
         return self.derived(("shared", name, params), load)

@@ -31,8 +31,10 @@ CV_FOLDS = 5
 TIME_SPLITS = 5
 
 
-def _model_area(spark: SparkSession, data_dir: str, as_of: dt.datetime) -> str:
-    return dataset_dir(spark, data_dir, "model", f"as_of={as_of:%Y%m%d%H%M}")
+def _model_area(spark: SparkSession, data_dir: str, as_of: dt.datetime, inputs: Inputs | None) -> str:
+    # A changed input or setting leads to a new model.
+    made_from = (inputs or Inputs(spark, data_dir)).key(as_of, sorted(MO.GBT_PARAMS.items()))
+    return dataset_dir(spark, data_dir, "model", made_from)
 
 
 def feature_table(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
@@ -44,7 +46,7 @@ def feature_table(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAU
 def train(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
           folds: int = CV_FOLDS, params: dict | None = None, inputs: Inputs | None = None) -> str:
     """Cross-validate, fit the final model on all rows and commit the run; returns its folder."""
-    area = _model_area(spark, data_dir, as_of)
+    area = _model_area(spark, data_dir, as_of, inputs)
     feats = feature_table(spark, data_dir, as_of, inputs=inputs)
     n = feats.count()
     indexed = materialize(MO.with_row_index(feats, MO.FOLD_ORDER))
@@ -73,7 +75,7 @@ def train(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF
 def latest_run(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
                inputs: Inputs | None = None) -> str:
     """Folder of the latest committed run, training one if there is none."""
-    path = store.latest_path(spark, f"{_model_area(spark, data_dir, as_of)}/runs")
+    path = store.latest_path(spark, f"{_model_area(spark, data_dir, as_of, inputs)}/runs")
     return path or train(spark, data_dir, as_of, inputs=inputs)
 
 
@@ -124,15 +126,15 @@ def _top3(df: DataFrame, col: str) -> DataFrame:
 
 
 def top_predicted(spark: SparkSession, data_dir: str, day: dt.date = PREDICTION_DAY,
-                  inputs: Inputs | None = None) -> DataFrame:
+                  as_of: dt.datetime = DEFAULT_AS_OF, inputs: Inputs | None = None) -> DataFrame:
     """The three highest predictions of the slate."""
-    return _top3(slate_predictions(spark, data_dir, day, inputs=inputs), "predicted_fp")
+    return _top3(slate_predictions(spark, data_dir, day, as_of, inputs), "predicted_fp")
 
 
 def boom_candidates(spark: SparkSession, data_dir: str, day: dt.date = PREDICTION_DAY,
-                    inputs: Inputs | None = None) -> DataFrame:
+                    as_of: dt.datetime = DEFAULT_AS_OF, inputs: Inputs | None = None) -> DataFrame:
     """The three players predicted to beat their season average by the most."""
-    return _top3(slate_predictions(spark, data_dir, day, inputs=inputs), "diff_from_season_avg")
+    return _top3(slate_predictions(spark, data_dir, day, as_of, inputs), "diff_from_season_avg")
 
 
 def _time_indexed(spark: SparkSession, data_dir: str, as_of: dt.datetime,

@@ -30,7 +30,7 @@ def profile_history_replay(spark: SparkSession, data_dir: str, start: dt.datetim
     any day is the start plus the latest delta row per name up to that day.
     """
     t = Inputs(spark, data_dir)
-    table_dir = table_dir or dataset_dir(spark, data_dir, "profile_history")
+    table_dir = table_dir or dataset_dir(spark, data_dir, "profile_history", t.key(start, end))
     changes = profile_history(t.box, t.players, t.profile_cache, start, end)
     path = store.commit_version(changes, table_dir, version=int(end.strftime("%Y%m%d")),
                                 partition_by=["snapshot_date"])
@@ -54,8 +54,8 @@ def dashboard_report_refresh(spark: SparkSession, data_dir: str, as_of: dt.datet
                              day: dt.date = PREDICTION_DAY, out_dir: str | None = None,
                              inputs: Inputs | None = None) -> DataFrame:
     """Recompute and write every dashboard table; returns one status row per table."""
-    run_dir = out_dir or dataset_dir(spark, data_dir, "reports", f"as_of={as_of:%Y%m%d%H%M}")
     t = inputs or Inputs(spark, data_dir)
+    run_dir = out_dir or dataset_dir(spark, data_dir, "reports", t.key(as_of, day))
     steps = [
         ("slate_leaderboards", lambda: RP.slate_leaderboards(spark, data_dir, as_of, inputs=t)),
         ("hot_players", lambda: RP.hot_players(spark, data_dir, inputs=t)),
@@ -65,8 +65,8 @@ def dashboard_report_refresh(spark: SparkSession, data_dir: str, as_of: dt.datet
         ("sell_high", lambda: RP.sell_high(spark, data_dir, inputs=t)),
         ("form_comparison", lambda: RP.form_comparison(spark, data_dir, inputs=t)),
         ("slate_predictions", lambda: MD.slate_predictions(spark, data_dir, day, as_of, inputs=t)),
-        ("top_predicted", lambda: MD.top_predicted(spark, data_dir, day, inputs=t)),
-        ("boom_candidates", lambda: MD.boom_candidates(spark, data_dir, day, inputs=t)),
+        ("top_predicted", lambda: MD.top_predicted(spark, data_dir, day, as_of, inputs=t)),
+        ("boom_candidates", lambda: MD.boom_candidates(spark, data_dir, day, as_of, inputs=t)),
         ("predicted_vs_actual", lambda: MD.predicted_vs_actual(spark, data_dir, as_of, inputs=t)),
     ]
     status = [_step(spark, run_dir, name, build) for name, build in steps]
@@ -80,8 +80,8 @@ def daily_refresh_chain(spark: SparkSession, data_dir: str, as_of: dt.datetime =
     Every step commits its output under the run folder; a rerun after a stop
     skips committed steps and resumes at the first missing one.
     """
-    run_dir = out_dir or dataset_dir(spark, data_dir, "daily", f"as_of={as_of:%Y%m%d%H%M}")
     t = Inputs(spark, data_dir)
+    run_dir = out_dir or dataset_dir(spark, data_dir, "daily", t.key(as_of, day))
     steps = [
         ("profiles", lambda: PP.refreshed_profiles(spark, data_dir, inputs=t)),
         ("profiles_backfilled", lambda: PP.backfilled_profiles(spark, data_dir, inputs=t)),

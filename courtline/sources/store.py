@@ -20,25 +20,25 @@ MARKER = "_COMMITTED"
 _VERSION = re.compile(r"^v=(\d+)(\.[0-9a-f]+)?$")
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     return bool(fs.exists(p))
 
 
 def touch(spark: SparkSession, path: str) -> None:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     fs.create(p, False).close()
 
 
 def _committed(spark: SparkSession, table_dir: str) -> dict[int, str]:
     """Committed version number -> folder (the first committed attempt of each number)."""
-    fs, p = _fs(spark, table_dir)
+    fs, p = file_system(spark, table_dir)
     if not fs.exists(p):
         return {}
     out: dict[int, str] = {}
@@ -124,7 +124,7 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """
     items = []
     for path in paths:
-        fs, p = _fs(spark, path)
+        fs, p = file_system(spark, path)
         if not fs.exists(p):
             items.append((path, None))
             continue

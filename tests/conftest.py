@@ -32,8 +32,11 @@ def odd_dir(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from courtline.operators import model
     from courtline.session import build_session
 
+    model.GBT_PARAMS.update(maxIter=20, maxBins=64)  # enough to test with
+
     session = build_session("local[4]", "courtline-tests", {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
