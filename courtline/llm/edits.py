@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtline.llm.fingerprints import fingerprints, likeness
+from courtline.llm.fingerprints import RUN_BYTES, fingerprints, likeness
 from courtline.llm.words import text_chunks
 
 _LAST = -(1 << 63)
@@ -58,13 +58,13 @@ def compare_with_edits(documents: DataFrame, key: str = "doc_id") -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
-        for chunk in text_chunks(batches, fold_case=False):
+        for chunk in text_chunks(batches, limit=RUN_BYTES, fold_case=False):
             rows = list(zip(*(chunk.column(c).to_pylist() for c in ("_guest", key, "text")), fingerprints(chunk)))
             rows = [last, *rows] if last else rows
             last = rows[-1]
             pairs = [(one, following) for one, following in zip(rows, rows[1:]) if not one[0]]
             edited = [one[2][:len(one[2]) - len(one[2]) // 3] + following[2][:len(one[2]) // 3] for one, following in pairs]
-            changed = (x for part in text_chunks([pa.record_batch({"text": pa.array(edited, pa.string())})], fold_case=False) for x in fingerprints(part))
+            changed = (x for part in text_chunks([pa.record_batch({"text": pa.array(edited, pa.string())})], limit=RUN_BYTES, fold_case=False) for x in fingerprints(part))
             out = [(one[1], len(one[2]), hashlib.sha256(text.encode()).hexdigest(), one[3].hex(), new.hex(), likeness(one[3], new), likeness(one[3], following[3]))
                    for (one, following), text, new in zip(pairs, edited, changed)]
             if out:

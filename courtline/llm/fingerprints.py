@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from courtline.llm.words import Chunk, text_chunks
 
 WINDOW = 64
+#: Bytes of text taken at a time; every byte needs some 80 bytes of numbers meanwhile.
+RUN_BYTES = 1 << 19
 #: Bits of entropy that most windows of written text have, and the least that says anything about a text.
 USUAL_ENTROPY, LEAST_ENTROPY = 4.1, 1.5
 #: Of the 64 runs of neighbouring windows around a window, in how many it must be the rarest.
@@ -110,7 +112,7 @@ def add_fingerprints(documents: DataFrame, name: str = "fingerprint") -> DataFra
     kept = documents.drop(name)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, fold_case=False):
+        for chunk in text_chunks(batches, limit=RUN_BYTES, fold_case=False):
             prints = pa.array([x.hex() for x in fingerprints(chunk)], pa.string())
             yield pa.RecordBatch.from_arrays([*chunk.batch.columns, prints], [*chunk.batch.schema.names, name])
 
