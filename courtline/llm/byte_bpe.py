@@ -23,7 +23,9 @@ from courtline.llm.splitting import PieceCache
 from courtline.llm.words import Chunk, text_chunks
 
 #: Distinct pieces that one recursive query takes, which bounds its rows.
-PIECES_PER_QUERY = 50_000
+PIECES_PER_QUERY = 20_000
+#: Bytes of text taken at a time, and pieces that a worker remembers.
+RUN_BYTES, KNOWN_PIECES = 1 << 20, 400_000
 
 CONTRACT_PAIRS = """
 WITH RECURSIVE parts(step, piece, pos, size, token) AS (
@@ -60,12 +62,12 @@ class ByteBpe:
         self._single = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
         merges = [(self.ranks[t[:i]], self.ranks[t[i:]], rank) for t, rank in self.ranks.items()
                   for i in range(1, len(t)) if t[:i] in self.ranks and t[i:] in self.ranks]
-        self._db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self._db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
         first, second, ids = (pa.array(c, pa.int32()) for c in zip(*merges)) if merges else [pa.array([], pa.int32())] * 3
         self._table("merges", first=first, second=second, id=ids)
         # One character stands for each byte, so that any bytes can be joined as text.
         self._table("vocabulary", token=pa.array(self.ranks.values(), pa.int32()), bytes=pa.array([t.decode("latin-1") for t in self.ranks]))
-        self.cache = PieceCache(self._encode)
+        self.cache = PieceCache(self._encode, KNOWN_PIECES)
 
     def _table(self, name: str, **columns: pa.Array) -> None:
         self._db.register("new_rows", pa.table(columns))
@@ -122,7 +124,7 @@ def encode_texts(documents: DataFrame, ranks: bytes, name: str = "ids") -> DataF
     kept = documents.drop(name)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, fold_case=False):
+        for chunk in text_chunks(batches, limit=RUN_BYTES, fold_case=False):
             ids, bounds = _coder(ranks).encode(chunk)
             column = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids.astype(np.int32)))
             yield pa.RecordBatch.from_arrays([*chunk.batch.columns, column], [*chunk.batch.schema.names, name])
@@ -136,8 +138,8 @@ def decode_ids(rows: DataFrame, ranks: bytes, ids: str = "ids", name: str = "dec
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
+            for at in range(0, batch.num_rows, 200):
+                part = batch.slice(at, 200)
                 lists = pc.fill_null(part.column(part.schema.get_field_index(ids)), [])
                 bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())])
                 decoded = _coder(ranks).decode(pc.fill_null(lists.flatten(), -1).to_numpy(), bounds)
