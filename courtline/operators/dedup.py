@@ -21,7 +21,8 @@ def distinct_games(box: DataFrame) -> DataFrame:
     Repeats are copies, so keeping any one of them is exact.  Repeats are
     rare, so a map-side combine would sort every input split for almost no
     reduction: the rows are hashed on the two ids first (no popular-name
-    skew) and de-duplicated after that single shuffle.
+    skew) and de-duplicated after that single shuffle.  Filter before this
+    call: copies pass or fail together, and Spark moves no filter below it.
     """
     return box.repartition(*BOX_KEY).dropDuplicates(list(BOX_KEY))
 

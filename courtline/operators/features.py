@@ -37,7 +37,7 @@ def add_lags(rows: DataFrame, key=PLAYER_KEY, order=GAME_ORDER, n: int = RECENT_
 def played_window_rows(box: DataFrame, profiles: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
                        days: int = LOOKBACK_DAYS) -> DataFrame:
     """Distinct played rows of the trailing window with a non-empty profile position and fp."""
-    rows = distinct_games(trailing_days(box, as_of, days)).where(played())
+    rows = distinct_games(trailing_days(box, as_of, days).where(played()))
     return with_profile_position(rows, profiles).withColumn("fp", fantasy_points())
 
 
@@ -159,7 +159,7 @@ def training_features_with_injuries(box: DataFrame, profiles: DataFrame, injurie
 
 def rolling_form(box: DataFrame, start: dt.datetime, n: int = RECENT_GAMES) -> DataFrame:
     """Season-long lagged form of every played, named, distinct row since ``start``."""
-    rows = named(distinct_games(since(box, start))).where(played()).withColumn("fp", fantasy_points())
+    rows = distinct_games(named(since(box, start)).where(played())).withColumn("fp", fantasy_points())
     lagged = add_lags(rows, n=n)
     return lagged.select("gameId", "personId", "firstName", "lastName", "gameDate", "fp",
                          "recent_avg_fp", "season_avg_fp", "avg_minutes", "games_before")

@@ -26,7 +26,7 @@ def with_profile_position(rows: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def allowed_rows(box: DataFrame, profiles: DataFrame) -> DataFrame:
     """Distinct played rows with one row per listed position code ('G-F' counts twice)."""
-    rows = with_profile_position(distinct_games(box).where(played()), profiles)
+    rows = with_profile_position(distinct_games(box.where(played())), profiles)
     return explode_codes(rows)
 
 
@@ -74,7 +74,7 @@ def opponent_strength_from_rows(rows: DataFrame, measure: str = "points") -> Dat
 def opponent_strength(box: DataFrame, profiles: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
                       days: int = LOOKBACK_DAYS, measure: str = "points") -> DataFrame:
     """Mean ``measure`` allowed per (team, code) over the trailing window, gaps filled with 0."""
-    rows = with_profile_position(distinct_games(trailing_days(box, as_of, days)).where(played()), profiles)
+    rows = with_profile_position(distinct_games(trailing_days(box, as_of, days).where(played())), profiles)
     return opponent_strength_from_rows(rows, measure)
 
 

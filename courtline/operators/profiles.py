@@ -30,7 +30,7 @@ COMPARED_FIELDS = ("player_id", "image_url", "season_fp", "games_played", "avg_f
 
 def season_rows(box: DataFrame, season_start: dt.datetime = SEASON_START) -> DataFrame:
     """Distinct named box-score rows of the season."""
-    return named(distinct_games(since(box, season_start)))
+    return distinct_games(named(since(box, season_start)))
 
 
 def season_totals(box: DataFrame, season_start: dt.datetime = SEASON_START) -> DataFrame:
@@ -107,7 +107,7 @@ def namesakes(box: DataFrame, players: DataFrame) -> DataFrame:
     shared = (ids.groupBy(*PLAYER_KEY)
               .agg(F.count(F.lit(1)).alias("person_ids"), F.min("personId").alias("min_person_id"))
               .where(F.col("person_ids") >= 2))
-    box_rows = named(distinct_games(box)).groupBy(*PLAYER_KEY).agg(F.count(F.lit(1)).alias("box_rows"))
+    box_rows = distinct_games(named(box)).groupBy(*PLAYER_KEY).agg(F.count(F.lit(1)).alias("box_rows"))
     return (shared.join(box_rows, list(PLAYER_KEY), "left")
             .select(*PLAYER_KEY, F.col("person_ids").cast("bigint"), "min_person_id",
                     F.coalesce(F.col("box_rows"), F.lit(0)).cast("bigint").alias("box_rows")))

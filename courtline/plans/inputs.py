@@ -19,10 +19,12 @@ class Inputs:
 
     ``derived`` keeps tables built from them (the profile table, the
     feature table, ...) so that every step of one job that shares this
-    object computes each of them once.
+    object computes each of them once.  With ``backfill``, everything that reads
+    the profiles gets them with empty positions filled from the roster.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, backfill: bool = False):
+        self.backfill = backfill
         self.spark = spark
         self.data_dir = data_dir
         self._derived: dict[tuple, DataFrame] = {}
@@ -40,7 +42,7 @@ class Inputs:
 
     def key(self, *params) -> str:
         """A name for what is made from these inputs with ``params`` by this version of the library."""
-        return hashlib.sha1(repr((__version__, self.fingerprint, params)).encode()).hexdigest()[:16]
+        return hashlib.sha1(repr((__version__, self.fingerprint, self.backfill, params)).encode()).hexdigest()[:16]
 
     def shared(self, name: str, params: tuple, build: Callable[[], DataFrame]) -> DataFrame:
         """A derived table kept in the work folder for every job over the same inputs.

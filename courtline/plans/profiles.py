@@ -62,11 +62,15 @@ def refreshed_profiles(spark: SparkSession, data_dir: str, season_start: dt.date
     """The refreshed profile table, stored once per input version.
 
     Most jobs join it, several of them more than once; it is bounded by the
-    number of players.
+    number of players.  Inputs with ``backfill`` give it with positions from the roster.
     """
     t = inputs or Inputs(spark, data_dir)
-    return t.shared("profiles", (season_start, template), lambda: P.refresh_profiles(
-        t.box, t.players, t.profile_cache, season_start, template))
+
+    def build() -> DataFrame:
+        fresh = P.refresh_profiles(t.box, t.players, t.profile_cache, season_start, template)
+        return P.backfill_positions(fresh, t.roster) if t.backfill else fresh
+
+    return t.shared("profiles", (season_start, template), build)
 
 
 def profile_changes(spark: SparkSession, data_dir: str, season_start: dt.datetime = SEASON_START) -> DataFrame:
@@ -126,6 +130,8 @@ def roster_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfilled_profiles(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Refreshed profiles with empty positions filled from the roster (lazy)."""
     t = inputs or Inputs(spark, data_dir)
+    if t.backfill:
+        return refreshed_profiles(spark, data_dir, inputs=t)
     return t.shared("profiles_backfilled", (), lambda: P.backfill_positions(
         refreshed_profiles(spark, data_dir, inputs=t), t.roster))
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courtline.config import DEFAULT_AS_OF, PREDICTION_DAY, SEASON_END, SEASON_START
 from courtline.operators.history import profile_history
@@ -78,12 +79,13 @@ def daily_refresh_chain(spark: SparkSession, data_dir: str, as_of: dt.datetime =
     """Profiles, backfill, opponent strength, features, training and reports, in order.
 
     Every step commits its output under the run folder; a rerun after a stop
-    skips committed steps and resumes at the first missing one.
+    skips committed steps and resumes at the first missing one.  All steps after
+    the backfill read the profiles with their filled positions.
     """
-    t = Inputs(spark, data_dir)
+    plain, t = Inputs(spark, data_dir), Inputs(spark, data_dir, backfill=True)
     run_dir = out_dir or dataset_dir(spark, data_dir, "daily", t.key(as_of, day))
     steps = [
-        ("profiles", lambda: PP.refreshed_profiles(spark, data_dir, inputs=t)),
+        ("profiles", lambda: PP.refreshed_profiles(spark, data_dir, inputs=plain)),
         ("profiles_backfilled", lambda: PP.backfilled_profiles(spark, data_dir, inputs=t)),
         ("opponent_strength", lambda: MP.strength(spark, data_dir, as_of, inputs=t)),
         ("training_features", lambda: FP.features(spark, data_dir, as_of, inputs=t)),
@@ -94,3 +96,25 @@ def daily_refresh_chain(spark: SparkSession, data_dir: str, as_of: dt.datetime =
     return spark.createDataFrame(status, STATUS_SCHEMA).unionByName(
         reports.selectExpr("concat('reports/', step) AS step", "status", "path", "rows"))
 
+
+def refresh_with_backfill(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                          day: dt.date = PREDICTION_DAY, out_dir: str | None = None) -> DataFrame:
+    """Write the main tables from backfilled profiles; per table its rows and the sum of one column.
+
+    The sums let an operator compare two refreshes at a glance.
+    """
+    t = Inputs(spark, data_dir, backfill=True)
+    run_dir = out_dir or dataset_dir(spark, data_dir, "backfilled", t.key(as_of, day))
+    steps = [
+        ("position_backfill", "season_fp", lambda: PP.backfilled_profiles(spark, data_dir, inputs=t)),
+        ("opponent_strength_refresh", "avg_fp_allowed", lambda: MP.strength(spark, data_dir, as_of, inputs=t)),
+        ("training_features", "opponent_oss", lambda: FP.features(spark, data_dir, as_of, inputs=t)),
+        ("slate_leaderboards", "fp", lambda: RP.slate_leaderboards(spark, data_dir, as_of, inputs=t)),
+        ("trade_candidates", "recent_avg_fp", lambda: RP.trade_candidates(spark, data_dir, inputs=t)),
+        ("slate_predictions", "season_avg_fp", lambda: MD.slate_predictions(spark, data_dir, day, as_of, inputs=t)),
+    ]
+    totals = []
+    for name, column, build in steps:
+        table = spark.read.parquet(_step(spark, run_dir, name, build)[2])
+        totals.append((name, *table.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.col(column).cast("double")), F.lit(0.0))).first()))
+    return spark.createDataFrame(totals, "table_name string, rows bigint, control_total double")

@@ -141,6 +141,10 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
                     F.lower(c).isin("false", "0", "0.0"), False)
             elif isinstance(field.dataType, T.TimestampNTZType):
                 c = F.try_to_timestamp(c).cast(T.TimestampNTZType())
+            elif isinstance(field.dataType, (T.LongType, T.IntegerType)):
+                # A column with gaps is often exported as decimals: 2003.0.
+                number = c.try_cast("decimal(38,10)")
+                c = F.coalesce(c.try_cast(field.dataType), F.when(number == F.floor(number), number.try_cast(field.dataType)))
             else:
                 c = c.try_cast(field.dataType)
         else:
@@ -149,6 +153,14 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return conform(raw.select(*cols), schema)
 
 
+def read_json_array(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read table ``name`` from a JSON array of objects, such as the list of teams.
+
+    One task reads a whole file, which suits dimensions; fields that are missing become NULL.
+    """
+    return conform(spark.read.schema(SCHEMAS[name]).option("multiLine", True).json(path), SCHEMAS[name])
+
+
 def read_box_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "box_scores")
 
