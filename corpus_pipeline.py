@@ -39,7 +39,7 @@ def drop_poor(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave the document with the smallest id of each group of similar ones; repeated rows count once."""
-    groups = ngram_join.join_similar(docs)
+    groups = ngram_join.join_similar(docs, words=5, percent=80)
     others = groups.where("component < doc_id").select("doc_id").distinct()
     repeated = groups.where("n_grams > 0").groupBy("doc_id").count().where("count > 1").select("doc_id")
     left = docs.join(others, "doc_id", "left_anti").select(docs.columns)

@@ -10,6 +10,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from courtline.llm import (byte_bpe, edits, fingerprints, interpolation, neighbours, ngram_join, packing, passages, quality,
                            suffix_dedup, toxicity)
 from courtline.llm.suffix_arrays import common_prefixes, suffix_arrays
@@ -77,6 +78,14 @@ def test_similar_documents_match_brute_force(documents):
         assert (row["n_grams"], row["component"]) == (len(sets[row["doc_id"]]), group[row["doc_id"]])
 
 
+def test_corpus_keeps_one_of_texts_four_fifths_alike(spark):
+    # Made-up pair that differs in six words: 90 of 110 five-word runs are shared, 92 of 110 four-word runs.
+    words = [f"w{k}" for k in range(104)]
+    other = words[:49] + [f"x{k}" for k in range(6)] + words[55:]
+    table = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(other))], "doc_id long, text string")
+    assert [r["doc_id"] for r in corpus_pipeline.keep_one_of_similar(spark, table, "").collect()] == [1]
+
+
 def test_repeated_bytes_match_brute_force(documents):
     data, first = [(t or "").encode() for t in TEXTS], {}
     for k, text in enumerate(data):
