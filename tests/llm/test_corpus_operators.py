@@ -118,6 +118,16 @@ def test_passages_find_the_shared_one(documents):
     assert {(2, 1), (3, 1), (5, 4)} <= rows and not {0, 6, 7, 8, 9, 10} & {d for pair in rows for d in pair}
 
 
+@pytest.mark.parametrize("few", [0, 4])
+def test_passages_of_frequent_lines_are_found(spark, monkeypatch, few):
+    # Made-up texts: earlier ones hold each line of the passage, but only one of them holds the passage.
+    monkeypatch.setattr(passages, "FEW", few)
+    lines = [prose(22) for _ in range(18)]
+    texts = [f"{prose(40)} {lines[k % 18]} {prose(40)}" for k in range(36)] + [f"{prose(30)} {' '.join(lines[k % 6::6])} {prose(30)}" for k in range(12)]
+    rows = passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["first_word"], r["last_word"], r["source"]) for r in rows if r["similarity"] == 1) == [(k, 30, 95, k - 6) for k in range(42, 48)]
+
+
 def test_neighbours_match_brute_force(spark):
     vectors = np.round(RNG.normal(size=(300, 8)), 1).astype(np.float32)
     odd = [(900, None), (901, [0.0] * 8), (902, [float("nan")] + [1.0] * 7), (903, [1.0, None] + [1.0] * 6)]
