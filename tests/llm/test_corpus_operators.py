@@ -128,6 +128,14 @@ def test_passages_of_frequent_lines_are_found(spark, monkeypatch, few):
     assert sorted((r["doc_id"], r["first_word"], r["last_word"], r["source"]) for r in rows if r["similarity"] == 1) == [(k, 30, 95, k - 6) for k in range(42, 48)]
 
 
+def test_passages_go_on_over_single_edits(spark):
+    # Made-up copy: every 12th of 200 words is changed, then only the 45th of 90.
+    words = [f"w{k}" for k in range(290)]
+    edited = [f"x{k}" if k % 12 == 0 and k < 200 or k == 244 else w for k, w in enumerate(words)]
+    row, = passages.repeated_passages(spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited))], "doc_id long, text string")).collect()
+    assert row["first_word"] <= 200 and row["last_word"] == 289 and row["similarity"] >= 0.8
+
+
 def test_neighbours_match_brute_force(spark):
     vectors = np.round(RNG.normal(size=(300, 8)), 1).astype(np.float32)
     odd = [(900, None), (901, [0.0] * 8), (902, [float("nan")] + [1.0] * 7), (903, [1.0, None] + [1.0] * 6)]
