@@ -136,6 +136,16 @@ def test_passages_go_on_over_single_edits(spark):
     assert row["first_word"] <= 200 and row["last_word"] == 289 and row["similarity"] >= 0.8
 
 
+def test_runs_are_compared_once_and_in_small_parts(spark, monkeypatch):
+    # Made-up runs that all met one document: 300 equal ones and 300 others.
+    monkeypatch.setattr(passages, "PART_RUNS", 30)
+    rows = [(0, 0, 0, 9, bytes([max(0, k - 300) % 256, max(0, k - 300) // 256]), 8, b"8 bytes.") for k in range(601)]
+    runs = spark.createDataFrame(rows, "source_block long, source_row long, source_low long, source_high long, digest binary, size long, run binary")
+    once, loads = passages.deal_runs(runs)
+    sizes = [r["count"] for r in once.groupBy("part").count().collect()]
+    assert sum(sizes) == 301 and max(sizes) < 90 and loads.first()["parts"] == 11
+
+
 def test_neighbours_match_brute_force(spark):
     vectors = np.round(RNG.normal(size=(300, 8)), 1).astype(np.float32)
     odd = [(900, None), (901, [0.0] * 8), (902, [float("nan")] + [1.0] * 7), (903, [1.0, None] + [1.0] * 6)]
