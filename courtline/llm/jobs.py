@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm import byte_bpe, edits, interpolation, neighbours, ngram_join, packing, passages, quality, suffix_dedup, toxicity
+from courtline.llm import (byte_bpe, clustering, edits, interpolation, neighbours, ngram_join, packing, passages, piece_bpe, quality,
+                           suffix_dedup, toxicity)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -94,5 +95,24 @@ def text_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scored(toxicity.score_toxicity(documents, model), _fold("doc_id", 3) == 1)
 
 
+def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text decoded from them."""
+    model = byte_bpe.read_ranks(spark, f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    rows = piece_bpe.decode_ids(piece_bpe.encode_texts(documents, model).select("doc_id", "ids"), model)
+    return rows.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+                       F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight clusters of all vectors of 64 finite components, in steps of 1/1024, after ten rounds."""
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    vectors = _table(spark, data_dir, "embeddings").where((F.size("embedding") == 64) & finite).select(
+        "vec_id", whole.alias("vector"), F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")), 256).alias("start"))
+    found = clustering.cluster(vectors, 8, 10, "start")
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+
+
 def _scored(scores: DataFrame, held_out: Column) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
