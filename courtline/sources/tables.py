@@ -6,7 +6,7 @@ with extra, missing-order or differently typed columns still reads the same.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -127,30 +127,36 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"), SCHEMAS[name])
 
 
+def _parsed(text: Column, kind: T.DataType) -> Column:
+    """A CSV field as a value of its declared type; NULL if it is none."""
+    if isinstance(kind, T.StringType):
+        return text
+    if isinstance(kind, T.BooleanType):
+        # Exported flags are "True"/"False"/"1"/"0".
+        return F.when(F.lower(text).isin("true", "1", "1.0"), True).when(F.lower(text).isin("false", "0", "0.0"), False)
+    if isinstance(kind, T.TimestampNTZType):
+        return text.try_cast("timestamp_ntz")
+    if isinstance(kind, (T.LongType, T.IntegerType)):
+        # A column with gaps is often exported as decimals: 2003.0.
+        number = text.try_cast("decimal(38,10)")
+        return F.coalesce(text.try_cast(kind), F.when(number == F.floor(number), number.try_cast(kind)))
+    return text.try_cast(kind)
+
+
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a header CSV export of table ``name``; text is cast by column name."""
-    raw = spark.read.option("header", True).option("mode", "PERMISSIVE").csv(path)
-    schema = SCHEMAS[name]
+    """Read table ``name`` from CSV with a header line; a file or a folder of files.
+
+    Columns are matched by their header names, and missing ones are NULL.  Quoted
+    fields may hold commas, doubled quotes and line breaks, and backslashes and outer
+    blanks stay as they are.  An empty field is NULL, quoted or not.  Because of the line
+    breaks one task reads a whole file, so large exports should come in several.
+    """
+    raw = spark.read.options(header=True, multiLine=True, quote='"', escape='"', mode="PERMISSIVE", enforceSchema=False).csv(path)
     cols = []
-    for field in schema.fields:
-        if field.name in raw.columns:
-            c = F.col(f"`{field.name}`")
-            if isinstance(field.dataType, T.BooleanType):
-                # Exported flags are "True"/"False"/"1"/"0"; empty means unknown.
-                c = F.when(F.lower(c).isin("true", "1", "1.0"), True).when(
-                    F.lower(c).isin("false", "0", "0.0"), False)
-            elif isinstance(field.dataType, T.TimestampNTZType):
-                c = F.try_to_timestamp(c).cast(T.TimestampNTZType())
-            elif isinstance(field.dataType, (T.LongType, T.IntegerType)):
-                # A column with gaps is often exported as decimals: 2003.0.
-                number = c.try_cast("decimal(38,10)")
-                c = F.coalesce(c.try_cast(field.dataType), F.when(number == F.floor(number), number.try_cast(field.dataType)))
-            else:
-                c = c.try_cast(field.dataType)
-        else:
-            c = F.lit(None).cast(field.dataType)
-        cols.append(c.alias(field.name))
-    return conform(raw.select(*cols), schema)
+    for field in SCHEMAS[name].fields:
+        text = F.nullif(F.col(f"`{field.name}`"), F.lit("")) if field.name in raw.columns else F.lit(None).cast("string")
+        cols.append(_parsed(text, field.dataType).alias(field.name))
+    return conform(raw.select(*cols), SCHEMAS[name])
 
 
 def read_json_array(spark: SparkSession, path: str, name: str) -> DataFrame:

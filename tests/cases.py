@@ -6,6 +6,8 @@ Every player name, team and statistic here is made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import os
+import shutil
 
 from courtline.sources.tables import BOX_SCORES, INJURIES, PLAYERS, PROFILES, SCHEDULE, TEAMS
 
@@ -56,3 +58,13 @@ def teams(spark, rows):
 def day(d: int, hour: int = 19) -> dt.datetime:
     """Tip-off ``d`` days after 2025-03-01."""
     return dt.datetime(2025, 3, 1, hour) + dt.timedelta(days=d)
+
+
+def copy_tables(data_dir: str, scratch: str, *left_out: str) -> str:
+    """The tables of a folder, but for some, in a new folder that can be written to."""
+    target = os.path.join(scratch, "tables")
+    os.makedirs(target)
+    for file in os.listdir(data_dir):
+        if file.removesuffix(".parquet") not in left_out:
+            shutil.copyfile(os.path.join(data_dir, file), os.path.join(target, file))
+    return target

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import os
-import shutil
-
 from pyspark.sql import functions as F
 
+from cases import copy_tables
 from courtline.operators.matchups import opponent_strength_from_rows
 from courtline.plans import features, matchups
 from courtline.plans.profiles import fantasy_points
@@ -16,8 +14,7 @@ from courtline.streaming import jobs
 
 def _copy(spark, small_dir: str, scratch: str, change=None) -> str:
     """The small tables in a folder of their own, with box scores written as many files."""
-    target = os.path.join(scratch, "tables")
-    shutil.copytree(small_dir, target, ignore=shutil.ignore_patterns("box_scores*"))
+    target = copy_tables(small_dir, scratch, "box_scores")
     box = spark.read.parquet(f"{small_dir}/box_scores.parquet")
     (change(box) if change else box).repartition(5).write.parquet(f"{target}/box_scores.parquet")
     return target
