@@ -12,6 +12,8 @@ import datetime as dt
 SEASON_START = dt.datetime(2024, 10, 22)
 # Last box-score day of the season.
 SEASON_END = dt.date(2025, 4, 12)
+# Day whose profile table the history job shows by default.
+HISTORY_DAY = dt.date(2025, 1, 15)
 # As-of time of the 30-day jobs (opponent strength, training features).
 DEFAULT_AS_OF = dt.datetime(2025, 4, 13, 12, 0, 0)
 # The slate the prediction jobs score.

@@ -87,3 +87,21 @@ def profile_history(box: DataFrame, players: DataFrame, start_snapshot: DataFram
     out = entries.withColumn("change_type", change).where(F.col("change_type").isNotNull())
     return out.select(F.col("day").alias("snapshot_date"), "full_name", "change_type", "player_id",
                       "image_url", "season_fp", "games_played", "avg_fp", "position")
+
+
+def profile_snapshots(changes: DataFrame, start_snapshot: DataFrame, start: dt.datetime = SEASON_START,
+                      end: dt.date = SEASON_END) -> DataFrame:
+    """The whole profile table as it stood after each day from ``start`` to ``end``.
+
+    ``changes`` is what :func:`profile_history` returns.  An entry holds from the day it changed
+    (or from the start) until the day before its name's next change, and is repeated for
+    each of these days.  A name has at most one change a day, so its window is bounded by the
+    calendar.
+    """
+    fields = ["full_name", *COMPARED_FIELDS]
+    entries = (start_snapshot.select(F.lit(start.date()).alias("since"), F.lit(0).alias("_changed"), *fields)
+               .unionByName(changes.select(F.col("snapshot_date").alias("since"), F.lit(1).alias("_changed"), *fields)))
+    following = F.lead("since").over(Window.partitionBy("full_name").orderBy("since", "_changed"))
+    until = F.coalesce(following, F.lit(end + dt.timedelta(days=1)))
+    held = entries.withColumn("until", until).where("since < until")
+    return held.select(F.explode(F.sequence("since", F.date_sub("until", 1))).alias("snapshot_date"), *fields)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtline.config import DEFAULT_AS_OF, LOOKBACK_DAYS, SEASON_START
 from courtline.operators import features as FE
+from courtline.operators.absences import absence_splits
 from courtline.operators.injuries import normalize_injuries
 from courtline.plans.inputs import Inputs
 from courtline.plans.profiles import refreshed_profiles
@@ -64,3 +65,9 @@ def minutes_vacated_daily(spark: SparkSession, data_dir: str, as_of: dt.datetime
     """Minutes usually played by teammates ruled out, per team, game and position code."""
     t = Inputs(spark, data_dir)
     return FE.minutes_vacated_daily(t.box, refreshed_profiles(spark, data_dir, inputs=t), t.injuries, as_of, days)
+
+
+def teammate_absence_splits(spark: SparkSession, data_dir: str, start: dt.datetime = SEASON_START) -> DataFrame:
+    """Each player's minutes and fantasy points with each teammate and in games that teammate is ruled out of."""
+    t = Inputs(spark, data_dir)
+    return absence_splits(t.box, t.injuries, start)

@@ -118,3 +118,25 @@ SELECT g.TEAM AS playerteamName, g.t AS gameDate, substr(l.q_position, 1, 1) AS
 FROM games g JOIN listed l ON l.TEAM = g.TEAM AND l.DATE = CAST(g.t AS DATE)
 GROUP BY ALL
 """
+
+TEAMMATE_ABSENCE_SPLITS_SQL = f"""
+WITH report AS ({INJURY_REPORT_NORMALIZED_SQL}),
+kept AS (
+  SELECT *, firstName || ' ' || lastName AS full_name, CAST({FP_EXPR} AS DOUBLE) AS fp
+  FROM (SELECT DISTINCT * FROM box_scores)
+  WHERE gameDate >= TIMESTAMP '2024-10-22 00:00:00' AND numMinutes > 0 AND firstName IS NOT NULL AND lastName IS NOT NULL
+),
+names AS (SELECT DISTINCT playerteamName, full_name AS teammate FROM kept),
+pairs AS (
+  SELECT k.*, n.teammate,
+    EXISTS (SELECT 1 FROM kept q WHERE q.gameId = k.gameId AND q.playerteamName = k.playerteamName AND q.full_name = n.teammate) AS here,
+    EXISTS (SELECT 1 FROM report r WHERE r.is_out AND r.player_name = n.teammate AND r.TEAM = k.playerteamName
+            AND r.DATE = CAST(k.gameDate AS DATE)) AS listed
+  FROM kept k JOIN names n ON n.playerteamName = k.playerteamName AND n.teammate <> k.full_name
+)
+SELECT personId, firstName, lastName, playerteamName, teammate,
+  count(*) FILTER (here) AS games_with, avg(numMinutes) FILTER (here) AS minutes_with, avg(fp) FILTER (here) AS fp_with,
+  count(*) FILTER (NOT here AND listed) AS games_without, avg(numMinutes) FILTER (NOT here AND listed) AS minutes_without,
+  avg(fp) FILTER (NOT here AND listed) AS fp_without
+FROM pairs GROUP BY ALL HAVING games_with > 0 AND games_without > 0
+"""

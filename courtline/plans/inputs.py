@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courtline import __version__
 from courtline.session import dataset_dir
@@ -20,11 +22,14 @@ class Inputs:
     ``derived`` keeps tables built from them (the profile table, the
     feature table, ...) so that every step of one job that shares this
     object computes each of them once.  With ``backfill``, everything that reads
-    the profiles gets them with empty positions filled from the roster.
+    the profiles gets them with empty positions filled from the roster.  With
+    ``before``, box scores from that time on are left out of everything, as if they
+    had not been played yet.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, backfill: bool = False):
+    def __init__(self, spark: SparkSession, data_dir: str, backfill: bool = False, before: dt.datetime | None = None):
         self.backfill = backfill
+        self.before = before
         self.spark = spark
         self.data_dir = data_dir
         self._derived: dict[tuple, DataFrame] = {}
@@ -42,7 +47,7 @@ class Inputs:
 
     def key(self, *params) -> str:
         """A name for what is made from these inputs with ``params`` by this version of the library."""
-        return hashlib.sha1(repr((__version__, self.fingerprint, self.backfill, params)).encode()).hexdigest()[:16]
+        return hashlib.sha1(repr((__version__, self.fingerprint, self.backfill, self.before, params)).encode()).hexdigest()[:16]
 
     def shared(self, name: str, params: tuple, build: Callable[[], DataFrame]) -> DataFrame:
         """A derived table kept in the work folder for every job over the same inputs.
@@ -62,7 +67,8 @@ class Inputs:
 
     @cached_property
     def box(self) -> DataFrame:
-        return self._read("box_scores")
+        box = self._read("box_scores")
+        return box if self.before is None else box.where(F.col("gameDate") < F.lit(self.before))
 
     @cached_property
     def players(self) -> DataFrame:

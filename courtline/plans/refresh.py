@@ -8,8 +8,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.config import DEFAULT_AS_OF, PREDICTION_DAY, SEASON_END, SEASON_START
-from courtline.operators.history import profile_history
+from courtline.config import DEFAULT_AS_OF, HISTORY_DAY, PREDICTION_DAY, SEASON_END, SEASON_START
+from courtline.operators.history import profile_history, profile_snapshots
+from courtline.operators.profiles import PROFILE_COLUMNS
 from courtline.plans import features as FP
 from courtline.plans import matchups as MP
 from courtline.plans import model as MD
@@ -22,22 +23,42 @@ from courtline.sources import store
 STATUS_SCHEMA = "step string, status string, path string, rows bigint"
 
 
+def _replay(t: Inputs, start: dt.datetime, end: dt.date, table_dir: str | None) -> tuple[str, str]:
+    """Folders of the committed changes and of the daily snapshots, both partitioned by ``snapshot_date``."""
+    table_dir = table_dir or dataset_dir(t.spark, t.data_dir, "profile_history", t.key(start, end))
+    version = int(end.strftime("%Y%m%d"))
+    changes = store.committed_path(t.spark, table_dir, version) or store.commit_version(
+        profile_history(t.box, t.players, t.profile_cache, start, end), table_dir, version, ["snapshot_date"])
+    snapshots = store.committed_path(t.spark, f"{table_dir}_daily", version) or store.commit_version(
+        # One file for each day, or several where a day's table is large.
+        profile_snapshots(t.spark.read.parquet(changes), t.profile_cache, start, end).hint("rebalance", "snapshot_date"),
+        f"{table_dir}_daily", version, ["snapshot_date"])
+    return changes, snapshots
+
+
 def profile_history_replay(spark: SparkSession, data_dir: str, start: dt.datetime = SEASON_START,
                            end: dt.date = SEASON_END, table_dir: str | None = None) -> DataFrame:
     """What each day's profile refresh added or changed, replayed over the season.
 
-    Written partitioned by ``snapshot_date``: each day's partition is that
-    day's version delta on top of the starting snapshot, so the snapshot of
-    any day is the start plus the latest delta row per name up to that day.
+    The whole table as it stood after each day is kept too, see :func:`profiles_on_day`.
+    """
+    changes, _ = _replay(Inputs(spark, data_dir), start, end, table_dir)
+    return spark.read.parquet(changes).select("snapshot_date", "full_name", "change_type", "season_fp", "games_played",
+                                              "avg_fp", "position")
+
+
+def profiles_on_day(spark: SparkSession, data_dir: str, day: dt.date = HISTORY_DAY, start: dt.datetime = SEASON_START,
+                    end: dt.date = SEASON_END, table_dir: str | None = None) -> DataFrame:
+    """The whole profile table as it stood after the refresh of ``day``.
+
+    Only that day's partition of the replay's snapshots is read.  Before ``start`` the table is
+    the snapshot that the season began with, and after ``end`` it is that of ``end``.
     """
     t = Inputs(spark, data_dir)
-    table_dir = table_dir or dataset_dir(spark, data_dir, "profile_history", t.key(start, end))
-    changes = profile_history(t.box, t.players, t.profile_cache, start, end)
-    path = store.commit_version(changes, table_dir, version=int(end.strftime("%Y%m%d")),
-                                partition_by=["snapshot_date"])
-    df = spark.read.parquet(path)
-    return df.select("snapshot_date", "full_name", "change_type", "season_fp", "games_played",
-                     "avg_fp", "position")
+    if day < start.date():
+        return t.profile_cache.select(*PROFILE_COLUMNS)
+    _, snapshots = _replay(t, start, end, table_dir)
+    return spark.read.parquet(snapshots).where(F.col("snapshot_date") == F.lit(min(day, end))).select(*PROFILE_COLUMNS)
 
 
 def _step(spark: SparkSession, run_dir: str, name: str, build) -> tuple:
