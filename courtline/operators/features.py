@@ -81,17 +81,20 @@ def _targets(kept: DataFrame) -> DataFrame:
         .withColumn("DATE", F.to_date("t"))
 
 
-def _impact_as_of(kept: DataFrame, injuries: DataFrame) -> DataFrame:
+def _impact_as_of(kept: DataFrame, injuries: DataFrame, targets: DataFrame | None = None) -> DataFrame:
     """Per (team, tip-off, code): summed mean minutes of out players before that tip-off."""
-    return (vacated_minutes(kept, injuries)
+    return (vacated_minutes(kept, injuries, targets)
             .groupBy("TEAM", "t", F.substring("q_position", 1, 1).alias("_code"))
             .agg(F.coalesce(F.sum("q_minutes"), F.lit(0.0)).alias("_impact"),
                  F.lit(True).alias("_matched")))
 
 
-def vacated_minutes(kept: DataFrame, injuries: DataFrame) -> DataFrame:
-    """Per (team, tip-off, ruled-out name): that player's mean minutes over kept rows before the tip-off."""
-    cand = _targets(kept).join(_candidates(kept, injuries), ["TEAM", "DATE"])
+def vacated_minutes(kept: DataFrame, injuries: DataFrame, targets: DataFrame | None = None) -> DataFrame:
+    """Per (team, tip-off, ruled-out name): that player's mean minutes over kept rows before the tip-off.
+
+    ``targets`` are the tip-offs ``(TEAM, t, DATE)`` to look at, by default those of the kept rows.
+    """
+    cand = (_targets(kept) if targets is None else targets).join(_candidates(kept, injuries), ["TEAM", "DATE"])
     # As-of lookup without a range join: probes are unioned into each name's
     # per-tip-off minute totals and a running sum is read at each probe.  A
     # name has at most one totals row per tip-off time, so its window is
@@ -150,13 +153,25 @@ def training_features_with_injuries(box: DataFrame, profiles: DataFrame, injurie
     if mode == "as_of":
         lagged = add_lags(_attach_bfi(kept, _impact_as_of(kept, injuries)), n=n)
     elif mode == "exact":
-        lagged = add_lags(kept, n=n)
+        lagged = materialize(add_lags(kept, n=n))  # read by four branches
         lagged = _attach_bfi(lagged, _impact_exact(lagged, injuries))
     else:
         raise ValueError(f"unknown injury mode {mode!r}")
     return _finish(lagged)
 
 
+def slate_impact(box: DataFrame, profiles: DataFrame, injuries: DataFrame, rows: DataFrame, day: dt.date,
+                 as_of: dt.datetime = DEFAULT_AS_OF, days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Slate ``rows`` (with ``playerteamName`` and ``position``) and the ``bfi`` that the day's report gives them.
+
+    It is the as-of injury feature for a game at the start of ``day``.
+    """
+    kept, _ = _window_inputs(box, profiles, as_of, days)
+    rows = rows.withColumn("gameDate", F.lit(dt.datetime.combine(day, dt.time())))
+    targets = rows.select(F.col("playerteamName").alias("TEAM"), F.col("gameDate").alias("t"), F.lit(day).alias("DATE")).distinct()
+    return _attach_bfi(rows, _impact_as_of(kept, injuries, targets)).drop("gameDate")
+
+
 def rolling_form(box: DataFrame, start: dt.datetime, n: int = RECENT_GAMES) -> DataFrame:
     """Season-long lagged form of every played, named, distinct row since ``start``."""
     rows = distinct_games(named(since(box, start)).where(played())).withColumn("fp", fantasy_points())

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from courtline.config import DEFAULT_AS_OF, LOOKBACK_DAYS, POSITION_CODES, SEASON_END, SEASON_START
 from courtline.functions import fantasy_points, full_name, played
 from courtline.operators.dedup import distinct_games, since, trailing_days
+from courtline.operators.games import game_sides
 
 
 def with_profile_position(rows: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -102,18 +103,23 @@ def strength_history(box: DataFrame, profiles: DataFrame, days: int = LOOKBACK_D
     then spread to the ``days`` as-of dates whose window holds it, so the
     expansion multiplies the small daily table, not the box scores.
     """
-    lo = start - dt.timedelta(days=days)
     hi = dt.datetime.combine(end, dt.time()) + dt.timedelta(days=1)
-    rows = allowed_rows(since(box, lo).where(F.col("gameDate") < F.lit(hi)), profiles)
+    box = box.where(F.col("gameDate") < F.lit(hi))
+    game_days = since(box, start).select(F.to_date("gameDate").alias("as_of_date")).distinct()
+    return strength_on_dates(box, profiles, game_days, start, days)
+
+
+def strength_on_dates(box: DataFrame, profiles: DataFrame, dates: DataFrame, start: dt.datetime = SEASON_START,
+                      days: int = LOOKBACK_DAYS) -> DataFrame:
+    """As :func:`strength_history`, for any ``dates`` (``as_of_date``) from ``start`` on, with games or without."""
+    rows = allowed_rows(since(box, start - dt.timedelta(days=days)), profiles)
     daily = rows.groupBy(F.to_date("gameDate").alias("game_day"), "opponentteamName", "code").agg(
         F.count(F.lit(1)).alias("n"), F.sum("points").alias("s"), F.count("points").alias("c"))
     spread = daily.select(
         F.explode(F.sequence(F.date_add("game_day", 1), F.date_add("game_day", days))).alias("as_of_date"),
         "opponentteamName", "code", "n", "s", "c")
-    # Dates with box-score rows; bounded by the calendar, so broadcasting is safe.
-    game_days = (since(box, start).where(F.col("gameDate") < F.lit(hi))
-                 .select(F.to_date("gameDate").alias("as_of_date")).distinct())
-    kept = spread.join(F.broadcast(game_days), "as_of_date", "left_semi")
+    # Bounded by the calendar, so broadcasting is safe.
+    kept = spread.join(F.broadcast(dates), "as_of_date", "left_semi")
     agg = kept.groupBy("as_of_date", "opponentteamName", F.col("code").alias("position")).agg(
         F.sum("n").alias("rows"), F.sum("s").alias("_s"), F.sum("c").alias("_c"))
     return agg.select("as_of_date", "opponentteamName", "position",
@@ -121,6 +127,37 @@ def strength_history(box: DataFrame, profiles: DataFrame, days: int = LOOKBACK_D
                       F.when(F.col("_c") > 0, F.col("_s") / F.col("_c")).alias("avg_fp_allowed"))
 
 
+def team_weeks(schedule: DataFrame, start: dt.datetime = SEASON_START) -> DataFrame:
+    """Both sides of each game since ``start``: ``(week_start, teamId, otherId, second_night)``.
+
+    Weeks begin on Monday.  ``second_night`` marks a game on the day after another of the
+    team's games, be it in the same week or in the one before.
+    """
+    sides = game_sides(since(schedule, start, "gameDateTimeEst")).withColumn("day", F.to_date("gameDateTimeEst"))
+    day_after = sides.select("teamId", F.date_add("day", 1).alias("day"), F.lit(True).alias("_played")).distinct()
+    return sides.join(day_after, ["teamId", "day"], "left").select(
+        F.trunc("day", "week").alias("week_start"), "teamId", "otherId", F.col("_played").isNotNull().alias("second_night"))
+
+
+def weekly_outlook(schedule: DataFrame, teams: DataFrame, box: DataFrame, profiles: DataFrame, start: dt.datetime = SEASON_START,
+                   days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Each team's games of a week, back-to-backs, and what its opponents allow to each position.
+
+    Opponents are taken as they stood when the week began.  A game whose opponent is unknown or
+    has not been scored on at a position is left out of that position's mean.
+    """
+    weeks = team_weeks(schedule, start)
+    first = start - dt.timedelta(days=start.weekday())
+    dates = weeks.select(F.col("week_start").alias("as_of_date")).distinct()
+    cells = strength_on_dates(box, profiles, dates, first, days).groupBy("as_of_date", "opponentteamName") \
+        .pivot("position", list(POSITION_CODES)).agg(F.first("avg_fp_allowed"))
+    opponents = teams.select(F.col("teamId").alias("otherId"), F.col("simpleName").alias("opponentteamName"))
+    games = (weeks.join(teams.select("teamId", "simpleName"), "teamId").join(opponents, "otherId", "left")
+             .join(cells.withColumnRenamed("as_of_date", "week_start"), ["week_start", "opponentteamName"], "left"))
+    return games.groupBy("week_start", "teamId", "simpleName").agg(
+        F.count(F.lit(1)).alias("games"), F.count_if("second_night").alias("back_to_backs"), *[F.avg(c).alias(c) for c in ("C", "F", "G")])
+
+
 def with_opponent_strength(df: DataFrame, strength: DataFrame, position_col: str = "position",
                            out_col: str = "opponent_oss") -> DataFrame:
     """Inner lookup of (opponentteamName, first letter of the position)."""

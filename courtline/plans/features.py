@@ -43,6 +43,16 @@ def _with_injuries(spark: SparkSession, data_dir: str, mode: str, as_of: dt.date
         t.box, refreshed_profiles(spark, data_dir, inputs=t), t.injuries, mode, as_of, days)
 
 
+def injury_features(spark: SparkSession, data_dir: str, mode: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                    days: int = LOOKBACK_DAYS, inputs: Inputs | None = None) -> DataFrame:
+    """The feature table with one form of the injury feature, stored once per input version."""
+    t = inputs or Inputs(spark, data_dir)
+    if mode == "zero":
+        return features(spark, data_dir, as_of, days, inputs=t)
+    return t.shared(f"features_{mode}", (as_of, days), lambda: FE.training_features_with_injuries(
+        t.box, refreshed_profiles(spark, data_dir, inputs=t), t.injuries, mode, as_of, days))
+
+
 def injury_impact_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
                         days: int = LOOKBACK_DAYS) -> DataFrame:
     """Features whose injury term sums usual minutes of same-position teammates ruled out."""

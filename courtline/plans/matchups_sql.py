@@ -77,3 +77,32 @@ FROM days d JOIN rows r
   ON r.gameDate >= CAST(d.d AS TIMESTAMP) - INTERVAL 30 DAY AND r.gameDate < CAST(d.d AS TIMESTAMP)
 GROUP BY ALL
 """
+
+WEEKLY_MATCHUP_OUTLOOK_SQL = f"""
+WITH {PROFILES_CTE},
+sides AS (
+  SELECT hometeamId AS teamId, awayteamId AS otherId, CAST(gameDateTimeEst AS DATE) AS day FROM schedule WHERE gameDateTimeEst >= TIMESTAMP '2024-10-22 00:00:00'
+  UNION ALL SELECT awayteamId, hometeamId, CAST(gameDateTimeEst AS DATE) FROM schedule WHERE gameDateTimeEst >= TIMESTAMP '2024-10-22 00:00:00'
+),
+games AS (
+  SELECT CAST(date_trunc('week', s.day) AS DATE) AS week_start, s.teamId, t.simpleName, o.simpleName AS opponent,
+    EXISTS (SELECT 1 FROM sides q WHERE q.teamId = s.teamId AND q.day = s.day - 1) AS second_night
+  FROM sides s JOIN teams t ON t.teamId = s.teamId LEFT JOIN teams o ON o.teamId = s.otherId
+),
+rows AS (
+  SELECT b.gameDate, b.opponentteamName, b.points, unnest(string_split(p.position, '-')) AS code
+  FROM (SELECT DISTINCT * FROM box_scores WHERE numMinutes > 0) b
+  JOIN profiles p ON p.full_name = b.firstName || ' ' || b.lastName
+  WHERE p.position IS NOT NULL AND p.position <> ''
+),
+cells AS (
+  SELECT w.week_start, r.opponentteamName, avg(points) FILTER (code = 'C') AS C, avg(points) FILTER (code = 'F') AS F, avg(points) FILTER (code = 'G') AS G
+  FROM (SELECT DISTINCT week_start FROM games) w
+  JOIN rows r ON r.gameDate >= CAST(w.week_start AS TIMESTAMP) - INTERVAL 30 DAY AND r.gameDate < CAST(w.week_start AS TIMESTAMP)
+  GROUP BY ALL
+)
+SELECT g.week_start, g.teamId, g.simpleName, count(*) AS games, count(*) FILTER (g.second_night) AS back_to_backs,
+  avg(c.C) AS C, avg(c.F) AS F, avg(c.G) AS G
+FROM games g LEFT JOIN cells c ON c.week_start = g.week_start AND c.opponentteamName = g.opponent
+GROUP BY g.week_start, g.teamId, g.simpleName
+"""

@@ -15,12 +15,14 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.config import DEFAULT_AS_OF, FEATURE_COLUMNS, LOOKBACK_DAYS, PREDICTION_DAY
+from courtline.config import DEFAULT_AS_OF, FEATURE_COLUMNS, LOOKBACK_DAYS, PREDICTION_DAY, SEASON_END
 from courtline.operators import model as MO
+from courtline.operators.features import slate_impact
 from courtline.operators.form import top_k
 from courtline.operators.slate import serving_averages as serving_avgs
 from courtline.operators.slate import teams_playing as playing_teams
-from courtline.plans.features import features
+from courtline.operators.slate import with_actual_points, without_ruled_out
+from courtline.plans.features import features, injury_features
 from courtline.plans.inputs import Inputs
 from courtline.plans.profiles import refreshed_profiles
 from courtline.plans.slate import matchups
@@ -29,6 +31,7 @@ from courtline.sources import store
 
 CV_FOLDS = 5
 TIME_SPLITS = 5
+INJURY_MODES = ("zero", "exact", "as_of")
 
 
 def _model_area(spark: SparkSession, data_dir: str, as_of: dt.datetime, inputs: Inputs | None) -> str:
@@ -104,15 +107,19 @@ def slate_predictions(spark: SparkSession, data_dir: str, day: dt.date = PREDICT
     return t.shared("predictions", (day, as_of, run), lambda: _predict_slate(spark, data_dir, day, as_of, t))
 
 
-def _predict_slate(spark: SparkSession, data_dir: str, day: dt.date, as_of: dt.datetime, t: Inputs) -> DataFrame:
-    model = load_model(spark, data_dir, as_of, t)
+def _slate_rows(spark: SparkSession, data_dir: str, day: dt.date, as_of: dt.datetime, t: Inputs) -> DataFrame:
+    """The matchups of ``day`` with the model's features; rows lacking one are dropped."""
     feats = features(spark, data_dir, as_of, inputs=t)
     serving = serving_avgs(feats, playing_teams(t.schedule, t.teams, day))
     m = matchups(spark, data_dir, day, as_of, inputs=t)
-    rows = (m.join(serving.drop("playerteamName"), ["firstName", "lastName"])
+    return (m.join(serving.drop("playerteamName"), ["firstName", "lastName"])
             .withColumn("bfi", F.lit(0.0)).dropna(subset=list(FEATURE_COLUMNS)))
+
+
+def _predict_slate(spark: SparkSession, data_dir: str, day: dt.date, as_of: dt.datetime, t: Inputs) -> DataFrame:
+    model = load_model(spark, data_dir, as_of, t)
     prof = refreshed_profiles(spark, data_dir, inputs=t).select(F.col("full_name").alias("_full"), "image_url")
-    scored = MO.predict(model, rows)
+    scored = MO.predict(model, _slate_rows(spark, data_dir, day, as_of, t))
     scored = scored.join(prof, F.concat_ws(" ", "firstName", "lastName") == F.col("_full"), "left")
     return scored.select(
         "firstName", "lastName", "playerteamName", "opponentteamName", "predicted_fp",
@@ -120,6 +127,67 @@ def _predict_slate(spark: SparkSession, data_dir: str, day: dt.date, as_of: dt.d
         "image_url", "oss_message")
 
 
+def slate_prediction_review(spark: SparkSession, data_dir: str, day: dt.date = SEASON_END) -> DataFrame:
+    """Predictions for a played day beside what the players then scored.
+
+    Everything behind them, from the profiles to the trained model, is made from box scores
+    before ``day``.  ``mae`` and ``baseline_mae``, the error of expecting the season average,
+    are taken over the players who played and stand on every row.
+    """
+    as_of = dt.datetime.combine(day, dt.time())
+    earlier = Inputs(spark, data_dir, before=as_of)
+    rows = materialize(with_actual_points(slate_predictions(spark, data_dir, day, as_of, inputs=earlier), Inputs(spark, data_dir).box, day))
+    errors = rows.agg(*[F.avg(F.abs(F.col(c) - F.col("actual_fp"))) for c in ("predicted_fp", "season_avg_fp")]).first()
+    return rows.select("firstName", "lastName", "playerteamName", "opponentteamName", "predicted_fp", "season_avg_fp", "actual_fp",
+                       F.lit(errors[0]).cast("double").alias("mae"), F.lit(errors[1]).cast("double").alias("baseline_mae"))
+
+
+def injury_model(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, inputs: Inputs | None = None) -> PipelineModel:
+    """The model trained on the as-of injury feature, fitted once per input version."""
+    models = f"{_model_area(spark, data_dir, as_of, inputs)}/with_injuries"
+    path = store.latest_path(spark, models)
+    if path is None:
+        path = store.fresh_path(spark, models, 1)
+        MO.fit(injury_features(spark, data_dir, "as_of", as_of, inputs=inputs)).write().save(f"{path}/model")
+        store.touch(spark, f"{path}/{store.MARKER}")
+    return PipelineModel.load(f"{path}/model")
+
+
+def slate_injury_outlook(spark: SparkSession, data_dir: str, day: dt.date = PREDICTION_DAY, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The slate's predictions with its injury report, beside those with all teammates at hand.
+
+    Players who are ruled out are left out.  For the others, ``vacated_minutes`` are the usual
+    minutes of ruled-out teammates at their position, and one model predicts with and without them.
+    """
+    t = Inputs(spark, data_dir)
+    rows = without_ruled_out(_slate_rows(spark, data_dir, day, as_of, t).drop("bfi"), t.injuries, day)
+    rows = slate_impact(t.box, refreshed_profiles(spark, data_dir, inputs=t), t.injuries, rows, day, as_of)
+    model = injury_model(spark, data_dir, as_of, t)
+    scored = MO.predict(model, rows).withColumnsRenamed({"bfi": "vacated_minutes", "predicted_fp": "with_report"}).withColumn("bfi", F.lit(0.0))
+    return MO.predict(model, scored).select(
+        "firstName", "lastName", "playerteamName", "opponentteamName", "vacated_minutes", "season_avg_fp",
+        F.col("with_report").alias("predicted_fp"), F.col("predicted_fp").alias("full_strength_fp"))
+
+
+def injury_feature_evaluation(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, folds: int = CV_FOLDS) -> DataFrame:
+    """Cross-validated accuracy of the model with each form of the injury feature.
+
+    All forms are compared on the same folds of the rows that every form has, so differences
+    come from the feature alone.
+    """
+    t, key = Inputs(spark, data_dir), ["gameId", "personId"]
+    rows = features(spark, data_dir, as_of, inputs=t).withColumnRenamed("bfi", "zero")
+    for mode in ("exact", "as_of"):
+        rows = rows.join(injury_features(spark, data_dir, mode, as_of, inputs=t).select(*key, F.col("bfi").alias(mode)), key)
+    indexed = materialize(MO.with_row_index(rows, MO.FOLD_ORDER))
+    n, *affected = indexed.agg(F.count(F.lit(1)), *[F.count_if(F.col(mode) > 0) for mode in INJURY_MODES]).first()
+    results = []
+    for mode, above in zip(INJURY_MODES, affected):
+        scores = MO.summarize_folds(MO.cross_validate(indexed.withColumn("bfi", F.col(mode)), n, folds))
+        results.append((mode, n, above, scores["cv_r2_mean"], scores["cv_mae_mean"], scores["cv_mse_mean"]))
+    return spark.createDataFrame(results, "mode string, n_rows bigint, n_affected bigint, cv_r2_mean double, cv_mae_mean double, cv_mse_mean double")
+
+
 def _top3(df: DataFrame, col: str) -> DataFrame:
     top = top_k(df, 3, [F.col(col).desc(), F.col("lastName").asc(), F.col("firstName").asc()])
     return top.select(F.col("rank").cast("int"), *df.columns)

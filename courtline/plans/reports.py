@@ -50,6 +50,12 @@ def trade_candidates(spark: SparkSession, data_dir: str, start: dt.datetime = SE
     return candidates(spark, data_dir, start, inputs=inputs)
 
 
+def trade_breakdown(spark: SparkSession, data_dir: str, start: dt.datetime = SEASON_START) -> DataFrame:
+    """Each candidate's gap between recent form and season average by statistic, to tell a bigger role from a hot hand."""
+    t = Inputs(spark, data_dir)
+    return FO.trade_breakdown(candidates(spark, data_dir, start, inputs=t), t.box, start)
+
+
 def buy_low(spark: SparkSession, data_dir: str, k: int = 2, inputs: Inputs | None = None) -> DataFrame:
     """The candidates furthest below their season average."""
     return FO.buy_low(candidates(spark, data_dir, inputs=inputs), k)

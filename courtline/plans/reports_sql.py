@@ -157,3 +157,18 @@ FROM (SELECT *, CAST({FP_EXPR} AS DOUBLE) AS fp FROM (SELECT DISTINCT * FROM box
 WHERE fp IS NOT NULL
 GROUP BY firstName, lastName
 """
+
+_WEIGHTS = {"points": 1, "reboundsTotal": 1, "assists": 2, "turnovers": -2, "fieldGoalsMade": 2, "fieldGoalsAttempted": -1, "blocks": 4, "steals": 4,
+            "freeThrowsAttempted": -1, "freeThrowsMade": 1, "threePointersMade": 1}
+
+TRADE_BREAKDOWN_SQL = f"""
+WITH {CANDIDATES_CTE},
+own AS (
+  SELECT c.full_name, s.*, row_number() OVER (PARTITION BY c.full_name ORDER BY s.gameDate DESC, s.gameId DESC, s.personId DESC) AS nth
+  FROM candidates c JOIN form_one f ON f.full_name = c.full_name JOIN season s ON s.firstName = f.firstName AND s.lastName = f.lastName
+),
+parts AS ({" UNION ALL ".join(f"SELECT full_name, nth, '{c}' AS statistic, CASE WHEN fp IS NOT NULL THEN {w} * {c} END AS part FROM own" for c, w in _WEIGHTS.items())})
+SELECT full_name, statistic, avg(part) FILTER (nth <= 5) AS recent_part, coalesce(sum(part), 0) / count(*) AS season_part,
+       recent_part - season_part AS change
+FROM parts GROUP BY full_name, statistic
+"""
