@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtline.config import DEFAULT_AS_OF, LOOKBACK_DAYS, POSITION_CODES, SEASON_END, SEASON_START
 from courtline.functions import fantasy_points, full_name, played
 from courtline.operators.dedup import distinct_games, since, trailing_days
 from courtline.operators.games import game_sides
+from courtline.operators.windows import rank_in_groups
 
 
 def with_profile_position(rows: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -89,10 +90,8 @@ def strength_matrix(strength: DataFrame) -> DataFrame:
 
 def rank_opponents(strength: DataFrame) -> DataFrame:
     """Rank teams within each code, most allowed first, ties by team name."""
-    w = Window.partitionBy("position").orderBy(F.col("avg_fp_allowed").desc(),
-                                                F.col("opponentteamName").asc())
-    return strength.select("position", "opponentteamName", "avg_fp_allowed",
-                           F.row_number().over(w).alias("rank"))
+    cells = strength.select("position", "opponentteamName", "avg_fp_allowed")
+    return rank_in_groups(cells, "position", [F.col("avg_fp_allowed").desc(), F.col("opponentteamName").asc()])
 
 
 def strength_history(box: DataFrame, profiles: DataFrame, days: int = LOOKBACK_DAYS,

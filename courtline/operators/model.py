@@ -14,11 +14,11 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtline.config import FEATURE_COLUMNS, LABEL_COLUMN
-from courtline.session import work_root
+from courtline.operators.windows import with_row_index
 
 # Gradient-boosting settings; the seed makes refits reproducible.
 GBT_PARAMS = {
@@ -56,27 +56,6 @@ def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
     return model.transform(df).drop("_features")
 
 
-def with_row_index(df: DataFrame, order: Sequence[str], col: str = "_row") -> DataFrame:
-    """0-based position of each row in ``order`` (which must be a total order).
-
-    The sort is range-partitioned and each row is tagged with its partition
-    and an increasing id; the tags are checkpointed so they stay fixed even
-    if a stage is recomputed.  Per-partition counts become offsets over the
-    partition table (one row per partition), and the position is the offset
-    plus the rank inside the partition.
-    """
-    work_root(df.sparkSession)
-    tagged = (df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True))
-    parts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first"))
-    w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = parts.select("_pid", "_first", F.coalesce(F.sum("_cnt").over(w), F.lit(0)).alias("_off"))
-    # One row per partition: a bounded broadcast.
-    return (tagged.join(F.broadcast(offsets), "_pid")
-            .withColumn(col, F.col("_off") + F.col("_mid") - F.col("_first"))
-            .drop("_pid", "_mid", "_first", "_off"))
-
-
 def fold_of(row: F.Column, n: int, k: int) -> F.Column:
     """1-based contiguous fold of a 0-based row; the first ``n % k`` folds are one larger."""
     q, r = divmod(n, k)

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtline.session import materialize
+from courtline.session import materialize, work_root
 
 
 def _order_desc(order: Sequence[str]) -> list[Column]:
@@ -37,6 +37,38 @@ def latest(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame
     return last_n(df, key, order, 1).drop("_recency")
 
 
+def with_row_index(df: DataFrame, order: Sequence[str | Column], col: str = "_row") -> DataFrame:
+    """0-based position of each row in ``order`` (which must be a total order).
+
+    The sort is range-partitioned and each row is tagged with its partition
+    and an increasing id; the tags are checkpointed so they stay fixed even
+    if a stage is recomputed.  Per-partition counts become offsets over the
+    partition table (one row per partition), and the position is the offset
+    plus the rank inside the partition.
+    """
+    work_root(df.sparkSession)
+    tagged = (df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
+              .withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True))
+    parts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first"))
+    w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select("_pid", "_first", F.coalesce(F.sum("_cnt").over(w), F.lit(0)).alias("_off"))
+    # One row per partition: a bounded broadcast.
+    return (tagged.join(F.broadcast(offsets), "_pid")
+            .withColumn(col, F.col("_off") + F.col("_mid") - F.col("_first"))
+            .drop("_pid", "_mid", "_first", "_off"))
+
+
+def rank_in_groups(df: DataFrame, group: str, order: Sequence[Column], col: str = "rank") -> DataFrame:
+    """Rank rows 1, 2, ... within each group by a total ``order``, with few groups of any size.
+
+    The rows are sorted once by group and order over all tasks; a rank is a row's position less
+    that of its group's first row.
+    """
+    indexed = with_row_index(df, [F.col(group), *order], "_at")
+    first = indexed.groupBy(group).agg(F.min("_at").alias("_first"))
+    return indexed.join(first, group).withColumn(col, (F.col("_at") - F.col("_first") + 1).cast("int")).drop("_at", "_first")
+
+
 def lagged_means(
     df: DataFrame,
     key: Sequence[str],

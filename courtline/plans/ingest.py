@@ -14,15 +14,16 @@ from courtline.sources.tables import BOX_SCORE_COLUMNS, read_table
 
 
 def _fingerprint(spark: SparkSession, path: str) -> int:
-    """A version number derived from the input files' names, sizes and times.
+    """A version number made of the newest file's time and a hash of all files' names, sizes and times.
 
     The same input gives the same version, so a rerun (or a restart after a
-    stop) finds the committed version and leaves it as it is.
+    stop) finds the committed version and leaves it as it is.  Newer input
+    gives a higher one.
     """
     fs, p = store.file_system(spark, path)
     items = sorted((s.getPath().toString(), s.getLen(), s.getModificationTime())
                    for s in fs.listStatus(p))
-    return int(hashlib.sha1(repr(items).encode()).hexdigest()[:8], 16)
+    return max(i[2] for i in items) * 1000 + int(hashlib.sha1(repr(items).encode()).hexdigest()[:8], 16) % 1000
 
 
 def ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> tuple[str, str]:

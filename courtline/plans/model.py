@@ -283,7 +283,7 @@ def model_persistence(spark: SparkSession, data_dir: str, as_of: dt.datetime = D
     feature_table(spark, data_dir, as_of, inputs=inputs).write.mode("errorifexists").parquet(f"{check}/features")
 
     fresh = spark.newSession()
-    reloaded = PipelineModel.load(f"{check}/model")
+    reloaded = PipelineModel.read().session(fresh).load(f"{check}/model")
     MO.predict(reloaded, fresh.read.parquet(f"{check}/features")) \
         .select("gameId", "personId", F.col("predicted_fp").alias("b")) \
         .write.mode("errorifexists").parquet(f"{check}/reloaded_predictions")

@@ -82,37 +82,35 @@ def profile_changes(spark: SparkSession, data_dir: str, season_start: dt.datetim
 def publish_snapshot(new: DataFrame, previous: DataFrame, table_dir: str) -> tuple[DataFrame, bool]:
     """Commit ``new`` as the next version unless nothing changed against ``previous``.
 
-    The latest committed version, if any, is the baseline; the input is never
-    overwritten.  Returns the current snapshot and whether a version was written.
+    The latest committed version is the baseline, or ``previous`` if there is none; the input is
+    never overwritten.  Returns the current snapshot and whether a version was written.
     """
     spark = new.sparkSession
     latest = store.read_latest(spark, table_dir)
     base = latest if latest is not None else previous
     changed = P.profile_changes(new, base).limit(1).count() > 0
     removed = base.join(new, "full_name", "left_anti").limit(1).count() > 0
-    if changed or removed or latest is None:
+    if changed or removed:
         path = store.commit_version(new, table_dir)
         return spark.read.parquet(path), True
-    return latest, False
+    return base.select(*P.PROFILE_COLUMNS), False
 
 
 def player_profiles_refresh(spark: SparkSession, data_dir: str, season_start: dt.datetime = SEASON_START,
                             table_dir: str | None = None) -> DataFrame:
     """Refresh the profile table and commit it as a new version when anything changed.
 
-    Also writes the change report and the unmatched names next to it.
+    Each version's changes and the unmatched names are written next to it; a run that finds
+    them missing, because an earlier one was stopped, writes them from the stored versions.
     """
     t = Inputs(spark, data_dir)
     table_dir = table_dir or dataset_dir(spark, data_dir, "profiles")
-    new = refreshed_profiles(spark, data_dir, season_start, inputs=t)
-    latest = store.read_latest(spark, table_dir)
-    baseline = latest if latest is not None else t.profile_cache
-    current, written = publish_snapshot(new, t.profile_cache, table_dir)
-    if written:
-        version = store.committed_versions(spark, table_dir)[-1]
-        store.commit_version(P.profile_changes(current, baseline), f"{table_dir}_changes", version)
-        store.commit_version(P.unmatched_players(t.box, t.players, season_start), f"{table_dir}_unmatched",
-                             version)
+    current, _ = publish_snapshot(refreshed_profiles(spark, data_dir, season_start, inputs=t), t.profile_cache, table_dir)
+    versions = store.committed_versions(spark, table_dir)
+    if versions and not store.committed_path(spark, f"{table_dir}_unmatched", versions[-1]):
+        before = spark.read.parquet(store.committed_path(spark, table_dir, versions[-2])) if len(versions) > 1 else t.profile_cache
+        store.commit_version(P.profile_changes(current, before), f"{table_dir}_changes", versions[-1])
+        store.commit_version(P.unmatched_players(t.box, t.players, season_start), f"{table_dir}_unmatched", versions[-1])
     return current
 
 
@@ -144,10 +142,9 @@ def position_backfill(spark: SparkSession, data_dir: str, table_dir: str | None
     patched = P.backfill_positions(refreshed, t.roster)
     latest = store.read_latest(spark, table_dir)
     base = latest if latest is not None else refreshed
-    filled = P.profile_changes(patched, base).limit(1).count() > 0
-    if filled or latest is None:
+    if P.profile_changes(patched, base).limit(1).count() > 0:
         return spark.read.parquet(store.commit_version(patched, table_dir))
-    return latest
+    return base
 
 
 def profile_lookup_export(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

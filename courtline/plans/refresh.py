@@ -30,9 +30,7 @@ def _replay(t: Inputs, start: dt.datetime, end: dt.date, table_dir: str | None)
     changes = store.committed_path(t.spark, table_dir, version) or store.commit_version(
         profile_history(t.box, t.players, t.profile_cache, start, end), table_dir, version, ["snapshot_date"])
     snapshots = store.committed_path(t.spark, f"{table_dir}_daily", version) or store.commit_version(
-        # One file for each day, or several where a day's table is large.
-        profile_snapshots(t.spark.read.parquet(changes), t.profile_cache, start, end).hint("rebalance", "snapshot_date"),
-        f"{table_dir}_daily", version, ["snapshot_date"])
+        profile_snapshots(t.spark.read.parquet(changes), t.profile_cache, start, end), f"{table_dir}_daily", version, ["snapshot_date"])
     return changes, snapshots
 
 

@@ -31,9 +31,9 @@ def write_keyed_json(df: DataFrame, key: str, path: str) -> str:
     spark = df.sparkSession
     braces = spark.createDataFrame([(0, "", "{"), (2, "", "}")], "_o int, _k string, _m string")
     lines = member_lines(df, key).select(F.lit(1).alias("_o"), "_k", "_m").unionByName(braces)
-    # A range-partitioned sort coalesced to one partition keeps its order;
-    # id 0 is the opening brace, so id 1 is the first member (no comma).
-    ordered = lines.orderBy("_o", "_k").coalesce(1).withColumn("_i", F.monotonically_increasing_id())
+    # The one task that writes the file sorts the lines itself, spilling if it must.
+    # Id 0 is the opening brace, so id 1 is the first member (no comma).
+    ordered = lines.repartition(1).sortWithinPartitions("_o", "_k").withColumn("_i", F.monotonically_increasing_id())
     text = F.when((F.col("_o") != 1) | (F.col("_i") == 1), F.col("_m")).otherwise(
         F.concat(F.lit(","), F.col("_m")))
     ordered.select(text.alias("value")).write.mode("errorifexists").text(path)
