@@ -29,6 +29,8 @@ from courtline.llm.words import text_chunks
 
 SEQUENCE_LENGTH = 1024
 PIECES_AT_ONCE = 500_000
+#: Pieces of text whose ids a worker remembers between its tasks.
+KNOWN_PIECES = 250_000
 
 
 def read_tokenizer(spark: SparkSession, path: str) -> str:
@@ -67,7 +69,7 @@ def _piece_cache(tokenizer: str) -> PieceCache:
                 yield array("I", [t.id for t in model.tokenize(text[a:b])]).tobytes()
 
         _caches.clear()
-        _caches[hash(tokenizer)] = PieceCache(encode)
+        _caches[hash(tokenizer)] = PieceCache(encode, KNOWN_PIECES)
     return _caches[hash(tokenizer)]
 
 
