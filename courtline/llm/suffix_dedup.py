@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from courtline.llm.suffix_arrays import common_prefixes, suffix_arrays
-from courtline.llm.tally import distinct_keys, document_blocks, expand, open_block, squeeze, tally
+from courtline.llm.tally import distinct_keys, document_blocks, expand, expand_counts, open_block, squeeze, tally
 from courtline.llm.words import Chunk
 from courtline.session import materialize
 
@@ -305,4 +305,4 @@ def _exchange(blocks: DataFrame, counts: DataFrame, send, cut, length: int, sche
 def _joined(replies: pa.Table) -> np.ndarray:
     """The counts of a block's keys, put together from its slices."""
     parts = sorted(zip(replies["slice"].to_pylist(), replies["counts"].to_pylist()))
-    return np.frombuffer(b"".join(expand(c) for _, c in parts), "<u4")
+    return expand_counts([c for _, c in parts])

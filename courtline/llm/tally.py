@@ -41,6 +41,20 @@ def expand(data: bytes) -> bytes:
     return _QUICK.decompress(data[8:], int.from_bytes(data[:8], "little"), asbytes=True)
 
 
+def squeeze_counts(counts: np.ndarray) -> bytes:
+    """Compressed counts, in 32 bits each unless one needs 64, which the last byte of the length tells."""
+    if len(counts) and counts.max() >= 1 << 32:
+        data = squeeze(counts.astype("<u8").tobytes())
+        return data[:7] + b"\1" + data[8:]
+    return squeeze(counts.astype("<u4").tobytes())
+
+
+def expand_counts(parts: list[bytes]) -> np.ndarray:
+    """The counts of several parts in a row."""
+    found = [np.frombuffer(expand(p[:7] + b"\0" + p[8:]), "<u8" if p[7] else "<u4") for p in parts]
+    return np.concatenate(found) if found else np.zeros(0, "<u4")
+
+
 def document_blocks(documents: DataFrame, *columns: str) -> DataFrame:
     """``(block, documents)``: the text and the given columns of runs of documents, written to the shared folder."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,10 +121,10 @@ def tally(blocks: DataFrame, keys: Keys, fold_case: bool = True) -> DataFrame:
         which = coded.indices.to_numpy()
         weights = np.ascontiguousarray(planes[_STEP_BYTES:].T).view("<u4").ravel()
         sums = np.bincount(which, weights, len(coded.dictionary))
-        counts = np.minimum(sums, 2**32 - 1).astype("<u4")[which].tobytes()
+        counts = sums.astype(np.uint64)[which]
         stops = stops.tolist()
         return pa.table({
-            "block": table["block"], "slice": table["slice"], "counts": pa.array([squeeze(counts[4 * a:4 * b]) for a, b in zip(stops, stops[1:])], pa.binary()),
+            "block": table["block"], "slice": table["slice"], "counts": pa.array([squeeze_counts(counts[a:b]) for a, b in zip(stops, stops[1:])], pa.binary()),
             "distinct": pa.array([int((sums > 0).sum())] * len(parts), pa.int64()), "total": pa.array([int(sums.sum())] * len(parts), pa.int64())})
 
     sent = blocks.mapInArrow(send, "block long, slice int, keys binary")
@@ -131,8 +145,8 @@ def use_counts(blocks: DataFrame, tallies: list[DataFrame], use: Callable[..., p
     def apply(left: pa.Table, right: pa.Table) -> pa.Table:
         found: list[list] = [[] for _ in range(kinds)]
         for k, part, counts in sorted(zip(right["tally"].to_pylist(), right["slice"].to_pylist(), right["counts"].to_pylist()), key=lambda r: r[:2]):
-            found[k].append(expand(counts))
+            found[k].append(counts)
         own = [left["block"][0].as_py()] if number else []
-        return use(open_block(left["documents"][0].as_py(), fold_case), *own, *(np.frombuffer(b"".join(f), "<u4") for f in found))
+        return use(open_block(left["documents"][0].as_py(), fold_case), *own, *map(expand_counts, found))
 
     return blocks.groupBy("block").cogroup(united.groupBy("block")).applyInArrow(apply, schema)
