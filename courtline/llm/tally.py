@@ -42,17 +42,14 @@ def expand(data: bytes) -> bytes:
 
 
 def squeeze_counts(counts: np.ndarray) -> bytes:
-    """Compressed counts, in 32 bits each unless one needs 64, which the last byte of the length tells."""
-    if len(counts) and counts.max() >= 1 << 32:
-        data = squeeze(counts.astype("<u8").tobytes())
-        return data[:7] + b"\1" + data[8:]
-    return squeeze(counts.astype("<u4").tobytes())
+    """Compressed 64-bit counts; each byte of all counts stands together, which leaves little of the upper ones."""
+    return squeeze(np.ascontiguousarray(counts.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes())
 
 
 def expand_counts(parts: list[bytes]) -> np.ndarray:
     """The counts of several parts in a row."""
-    found = [np.frombuffer(expand(p[:7] + b"\0" + p[8:]), "<u8" if p[7] else "<u4") for p in parts]
-    return np.concatenate(found) if found else np.zeros(0, "<u4")
+    planes = np.concatenate([np.zeros((8, 0), np.uint8), *(np.frombuffer(expand(p), np.uint8).reshape(8, -1) for p in parts)], axis=1)
+    return np.ascontiguousarray(planes.T).view("<u8").ravel()
 
 
 def document_blocks(documents: DataFrame, *columns: str) -> DataFrame:
