@@ -118,10 +118,8 @@ def test_passages_find_the_shared_one(documents):
     assert {(2, 1), (3, 1), (5, 4)} <= rows and not {0, 6, 7, 8, 9, 10} & {d for pair in rows for d in pair}
 
 
-@pytest.mark.parametrize("few", [0, 4])
-def test_passages_of_frequent_lines_are_found(spark, monkeypatch, few):
+def test_passages_of_frequent_lines_are_found(spark):
     # Made-up texts: earlier ones hold each line of the passage, but only one of them holds the passage.
-    monkeypatch.setattr(passages, "FEW", few)
     lines = [prose(22) for _ in range(18)]
     texts = [f"{prose(40)} {lines[k % 18]} {prose(40)}" for k in range(36)] + [f"{prose(30)} {' '.join(lines[k % 6::6])} {prose(30)}" for k in range(12)]
     rows = passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
@@ -136,14 +134,36 @@ def test_passages_go_on_over_single_edits(spark):
     assert row["first_word"] <= 200 and row["last_word"] == 289 and row["similarity"] >= 0.8
 
 
-def test_runs_are_compared_once_and_in_small_parts(spark, monkeypatch):
-    # Made-up runs that all met one document: 300 equal ones and 300 others.
-    monkeypatch.setattr(passages, "PART_RUNS", 30)
-    rows = [(0, 0, 0, 9, bytes([max(0, k - 300) % 256, max(0, k - 300) // 256]), 8, b"8 bytes.") for k in range(601)]
-    runs = spark.createDataFrame(rows, "source_block long, source_row long, source_low long, source_high long, digest binary, size long, run binary")
-    once, loads = passages.deal_runs(runs)
-    sizes = [r["count"] for r in once.groupBy("part").count().collect()]
-    assert sum(sizes) == 301 and max(sizes) < 90 and loads.first()["parts"] == 11
+def test_equal_passages_are_found_among_edited_ones(spark):
+    # Made-up family: 150 versions of a passage with 3 to 20 of 60 words changed, then copies of 40 of them.
+    words = PASSAGE.split()
+    versions = [" ".join(f"x{k}y{i}" if i in changed else w for i, w in enumerate(words))
+                for k in range(150) for changed in [set(RNG.choice(60, RNG.integers(3, 21), replace=False).tolist())]]
+    texts = [f"{prose(30)} {v} {prose(30)}" for v in versions + versions[::4]]
+    rows = passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert len({r["doc_id"] for r in rows if r["doc_id"] >= 150 and r["first_word"] <= 30 and r["last_word"] >= 89}) == len(versions[::4])
+
+
+def test_many_copies_are_compared_once(spark):
+    # Made-up copies: each leads to the first one, in the text's whole length; repeated keys give nothing.
+    text = prose(90)
+    rows = passages.repeated_passages(spark.createDataFrame([(max(0, k - 3), text) for k in range(300)], "doc_id long, text string").repartition(5)).collect()
+    assert sorted(tuple(r) for r in rows) == [(k, 0, 89, 0, 0, 89, 1.0) for k in range(1, 297)]
+
+
+def test_compact_windows_match_trees_built_by_recursion():
+    def nodes(values, low, stop):
+        if stop - low < 5:
+            return []
+        centre = low + int(np.argmin(values[low:stop]))
+        return nodes(values, low, centre) + [(low, centre, stop - 1)] + nodes(values, centre + 1, stop)
+
+    for kinds in (3, 1 << 30):
+        for _ in range(100):
+            bounds = np.concatenate([[0], np.cumsum(RNG.integers(0, 40, 5))])
+            values = RNG.integers(0, kinds, bounds[-1]).astype(np.uint64) << np.uint64(31)
+            found = zip(*(part.tolist() for part in passages.compact_windows(values, bounds, 5)))
+            assert list(found) == [node for a, b in zip(bounds.tolist(), bounds[1:].tolist()) for node in nodes(values, a, b)]
 
 
 def test_neighbours_match_brute_force(spark):
