@@ -44,3 +44,10 @@ def test_absence_splits_by_hand(spark):
     report = injuries(spark, [{"DATE": day(d).date(), "PLAYER": name, "TEAM": "X", "STATUS": "Out", "REASON": str(k)} for k, (d, name) in enumerate(lines)])
     found = {(r["firstName"], r["teammate"]): tuple(r)[5:] for r in absence_splits(box(spark, rows + rows[:2]), report).collect()}
     assert found == {("Ann", "Bob B"): (2, 22.5, 2.5, 1, 22.0, 2.0), ("Cy", "Bob B"): (1, 30.0, 10.0, 1, 30.0, 10.0)}
+
+
+def test_absence_splits_shuffle_games_and_no_pairs_of_teammates(spark, capsys):
+    report = injuries(spark, [{"DATE": day(2).date(), "PLAYER": "B, Bob", "TEAM": "X", "STATUS": "Out", "REASON": None}])
+    absence_splits(box(spark, [box_row(1, 1, "Ann", "A", day(1))]), report).explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not [line for line in shuffles if "teammate" in line]
