@@ -105,3 +105,18 @@ def profile_snapshots(changes: DataFrame, start_snapshot: DataFrame, start: dt.d
     until = F.coalesce(following, F.lit(end + dt.timedelta(days=1)))
     held = entries.withColumn("until", until).where("since < until")
     return held.select(F.explode(F.sequence("since", F.date_sub("until", 1))).alias("snapshot_date"), *fields)
+
+
+def profiles_after(changes: DataFrame, start_snapshot: DataFrame) -> DataFrame:
+    """The whole profile table as it stood after the last of ``changes``, which :func:`profile_history` returns.
+
+    One entry for each name: its latest change, or else the one in ``start_snapshot``.
+    """
+    fields = ["full_name", *COMPARED_FIELDS]
+
+    def last(entries: DataFrame, order: str) -> DataFrame:
+        following = F.lead(order).over(Window.partitionBy("full_name").orderBy(order))
+        return entries.withColumn("_following", following).where("_following IS NULL")
+
+    latest = last(changes, "snapshot_date").select(F.lit(1).alias("_changed"), *fields)
+    return last(latest.unionByName(start_snapshot.select(F.lit(0).alias("_changed"), *fields)), "_changed").select(*fields)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -28,6 +29,14 @@ def test_a_days_profiles_equal_refreshing_day_by_day(spark, small_dir):
     assert _rows(refresh.profiles_on_day(spark, small_dir, dt.date(2024, 10, 21), end=end)) == _rows(t.profile_cache)
 
 
+def test_a_days_profiles_need_no_other_days_table(spark, small_dir, scratch):
+    days = [refresh.profiles_on_day(spark, small_dir, dt.date(2024, 11, 3), table_dir=f"{scratch}/replay")]
+    assert os.listdir(scratch) == []
+    refresh.profile_history_replay(spark, small_dir, table_dir=f"{scratch}/replay")
+    days.append(refresh.profiles_on_day(spark, small_dir, dt.date(2024, 11, 3), table_dir=f"{scratch}/replay"))
+    assert _rows(days[0]) == _rows(days[1]) != []
+
+
 def test_changed_rows_of_a_day_are_its_replay(spark, small_dir):
     replay = refresh.profile_history_replay(spark, small_dir)
     latest = replay.where("snapshot_date > DATE'2025-01-01'").agg(F.min("snapshot_date")).first()[0]
