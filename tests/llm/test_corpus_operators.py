@@ -6,6 +6,7 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ import corpus_pipeline
 from courtline.llm import (byte_bpe, edits, fingerprints, interpolation, neighbours, ngram_join, packing, passages, quality,
                            suffix_dedup, toxicity)
 from courtline.llm.suffix_arrays import common_prefixes, suffix_arrays
+from courtline.llm.words import text_chunks
 
 RNG = np.random.default_rng(5)
 WORDS = [f"wort{k}é" if k % 7 == 0 else f"word{k}" for k in range(400)]
@@ -51,6 +53,17 @@ def test_bpe_ids_and_round_trip(spark, documents, ranks):
         assert bytes(row["decoded"]) == (row["text"] or "").encode()
 
 
+def test_bpe_coder_holds_only_what_it_uses(ranks):
+    def tables(coder):
+        return {name for name, in coder._db.sql("SELECT table_name FROM duckdb_tables()").fetchall()}
+
+    encoder, decoder = byte_bpe.ByteBpe(ranks), byte_bpe.ByteBpe(ranks)
+    chunk = next(text_chunks([pa.RecordBatch.from_pydict({"text": ["unbelievably odd wörter"]})], fold_case=False))
+    ids, bounds = encoder.encode(chunk)
+    assert decoder.decode(ids, bounds) == ["unbelievably odd wörter".encode()]
+    assert "vocabulary" not in tables(encoder) and "merges" not in tables(decoder)
+
+
 def test_packing_is_whole_and_tight(spark, documents):
     tokenizer = packing.read_tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     rows = packing.pack_pieces(packing.cut_documents(documents.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]), tokenizer)).toPandas()
