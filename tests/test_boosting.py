@@ -1,8 +1,10 @@
 """Boosted trees: several models in the same passes, and what each of them learns from."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from courtline.operators import boosting
 from courtline.operators import model as MO
 from courtline.operators.boosting import BoostedTrees
 
@@ -50,3 +52,34 @@ def test_saved_model_scores_alike_and_small_nodes_stay_whole(spark, rows, tmp_pa
 def test_no_rows_to_learn_from(rows):
     with pytest.raises(ValueError):
         MO.fit_parts(rows, "half", [{0}, {7}], [("x",)])
+
+
+def test_only_the_smaller_child_is_added_up():
+    """Nine of ten rows go left: a pass below the root must count the others only, and the rest must follow."""
+    rng = np.random.default_rng(5)
+    bins = np.stack([rng.permutation(np.repeat([3, 9], [900, 100])), rng.integers(0, 40, 1000)]).astype(np.uint8)
+    labels = np.where(bins[0] > 3, 50, 1).astype(np.float32)
+    block, members = (0, bins, labels, np.zeros((1, 1000), np.float32)), [([0, 1], frozenset([0]))]
+    root = next(boosting._sums([block], members, [[]], np.zeros((1, 1), bool), True))
+    feature, border, _, right = boosting._best_splits(root[0], [0, 1], 20)
+    added = next(boosting._sums([block], members, [[(feature, border)]], right[None], True))
+    assert added[0, 0, 0].sum() == 100
+    both = boosting._with_siblings(added, root, right[None])[0].reshape(2, 2, 2, boosting.BINS)
+    for node, own in enumerate([bins[0] == 3, bins[0] == 9]):
+        for f in (0, 1):
+            assert np.array_equal(both[f, 0, node], np.bincount(bins[f, own], minlength=boosting.BINS))
+            assert np.allclose(both[f, 1, node], np.bincount(bins[f, own], labels[own], boosting.BINS))
+
+
+@pytest.mark.parametrize("depth", [1, 3, 5, 7])
+def test_rows_reach_the_nodes_of_a_plain_walk(depth):
+    rng = np.random.default_rng(depth)
+    levels = [(rng.integers(0, 3, 1 << d), rng.integers(0, 256, 1 << d)) for d in range(depth)]
+    bins = rng.integers(0, 256, (3, 500))
+    expected = []
+    for row in bins.T:
+        node = 0
+        for feature, border in levels:
+            node = 2 * node + int(row[feature[node]] > border[node])
+        expected.append(node)
+    assert boosting._nodes(levels, bins).tolist() == expected
