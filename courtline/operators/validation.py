@@ -43,14 +43,21 @@ def failure_reason() -> Column:
             .when(over, F.lit("made_over_attempted")))
 
 
+def _distinct(box: DataFrame) -> DataFrame:
+    """Full-row distinct, with rows brought together by time.
+
+    Equal rows share their time and ids, so the one shuffle that brings them together also
+    gathers each month's rows, and no rows are held in memory before it.
+    """
+    return box.repartitionByRange("gameDate", "gameId", "personId").distinct()
+
+
 def split_valid(box: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid rows with game_month, invalid rows with reason), exact repeats removed.
 
     Full-row distinct: the ingest job is where row identity is established,
-    so it relies on no key.
+    so it relies on no key.  Either side lies in order of time.
     """
-    checked = box.distinct().withColumn("reason", failure_reason())
-    valid = checked.where(F.col("reason").isNull()).drop("reason") \
-        .withColumn("game_month", F.trunc(F.to_date("gameDate"), "month"))
-    invalid = checked.where(F.col("reason").isNotNull())
-    return valid, invalid
+    reason = failure_reason()
+    valid = _distinct(box.where(reason.isNull())).withColumn("game_month", F.trunc(F.to_date("gameDate"), "month"))
+    return valid, _distinct(box.where(reason.isNotNull())).withColumn("reason", reason)

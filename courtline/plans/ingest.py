@@ -37,7 +37,7 @@ def ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> tu
     if not (clean_path and bad_path):
         valid, invalid = split_valid(read_table(spark, data_dir, "box_scores"))
         bad_path = store.commit_version(invalid, bad_dir, version)
-        clean_path = store.commit_version(valid, clean_dir, version, partition_by=["game_month"])
+        clean_path = store.commit_version(valid, clean_dir, version, partition_by=["game_month"], gathered=True)
     return clean_path, bad_path
 
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import os
 
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from courtline.operators import history as H
 from courtline.operators import profiles as P
 from courtline.operators import sketches as SK
 from courtline.operators.dedup import distinct_games
+from courtline.operators.validation import split_valid
 from courtline.plans import ingest, profiles, reports
 from courtline.sources import keyed_json
 from courtline.sources.tables import BOX_SCORE_COLUMNS, PROFILES, read_table
@@ -140,3 +142,18 @@ def test_store_keeps_stopped_attempts_and_commits_once(spark, scratch):
     assert first.rsplit("/", 1)[-1] == again.rsplit("/", 1)[-1] != "v=000001"
     assert store.exists(spark, f"{table}/v=000001")
     assert store.read_latest(spark, table).count() == 3
+
+
+def test_valid_rows_of_a_month_lie_together(spark, data_root):
+    """The shuffle that finds exact repeats also gathers the months, so writing them needs no second one."""
+    box = read_table(spark, os.path.join(data_root, "sf0.01"), "box_scores")
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        valid, _ = split_valid(box)
+        pieces = valid.select("game_month", F.spark_partition_id().alias("task")).distinct().collect()
+    finally:
+        spark.conf.set(key, before)
+    months, tasks = ({p[i] for p in pieces} for i in (0, 1))
+    assert len(tasks) > 1 and len(pieces) < len(months) + len(tasks)
